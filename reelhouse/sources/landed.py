@@ -35,7 +35,8 @@ def decode_bodies(deliveries: DataFrame, keep: list[str] | None = None) -> DataF
     Fields bind by name; missing fields and JSON nulls are NULL; unknown
     fields are dropped.  ``corrupt`` is true, with every field NULL, when the
     body is absent, is not a JSON object, or gives a read field the wrong JSON
-    type.  ``keep`` lists delivery columns carried alongside.
+    type.  ``keep`` lists delivery columns carried alongside.  Repeated
+    deliveries are not removed here.
     """
     keep = list(keep or ["fetch_id", "run_id", "requested_id"])
     parsed = F.from_json(F.col("body"), DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
@@ -50,16 +51,23 @@ def decode_bodies(deliveries: DataFrame, keep: list[str] | None = None) -> DataF
 
 
 def parse_documents(movie_docs: DataFrame) -> DataFrame:
-    """Each distinct status-200 delivery decoded into the typed movie document."""
-    deliveries = dedup_deliveries(movie_docs, ["fetch_id", "run_id", "requested_id", "http_status", "body"])
-    return decode_bodies(deliveries)
+    """Each distinct status-200 delivery decoded into the typed movie document.
+
+    Bodies are decoded before repeated deliveries are dropped: copies decode
+    alike, and the shuffle that drops them then moves the typed fields only,
+    not the raw text (overviews and other unread fields).
+    """
+    return decode_bodies(movie_docs).dropDuplicates(["fetch_id"])
 
 
 def documents(movie_docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The usable (non-corrupt) decoded documents, with the delivery columns in ``keep``."""
+    """The usable (non-corrupt) decoded documents, one per delivery, with the delivery
+    columns in ``keep``."""
     keep = list(keep or ["fetch_id", "run_id", "run_started_at", "snapshot_date", "fetched_at"])
-    deliveries = dedup_deliveries(movie_docs, list(dict.fromkeys(keep + ["http_status", "body"])))
-    return decode_bodies(deliveries, keep).filter(~F.col("corrupt")).drop("corrupt")
+    decoded = decode_bodies(movie_docs, keep).dropDuplicates(["fetch_id"])
+    # Filtering after the de-duplication keeps the filter from being pushed
+    # below the decoding projection, which would decode every body twice.
+    return decoded.filter(~F.col("corrupt")).drop("corrupt")
 
 
 def _latest_ok(status: Column, fetched_at: Column, fetch_id: Column) -> Column:
