@@ -527,22 +527,27 @@ def replay_runs(spark: SparkSession, folder: str, runs_per_publish: int | None =
                          runs_per_publish)
 
 
-def _replayed_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    checkpoint_root(spark)
-    root = scratch_path(spark, "warehouse")
-    wh = W.init_warehouse(spark, root)
-    J.replay_runs(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"))
+def _history_dimension(spark: SparkSession, folder: str, name: str, dim: str, key: str, key_type: str,
+                       columns: list[str]) -> DataFrame:
+    wh = W.init_warehouse(spark, scratch_path(spark, "warehouse"))
+    firsts = J.dimension_from_history(table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
+                                      dim)
+    merged = M.upsert_named_dimension(wh.table(name), firsts, dim, key, key_type, columns)
+    wh.publish(replace={name: merged})
     return wh.table(name)
 
 
 def build_dim_company(spark: SparkSession, folder: str) -> DataFrame:
-    """The company dimension built from every publishable landed run, replayed in start order."""
-    return _replayed_dimension(spark, folder, "dim_company")
+    """The company dimension built from every publishable landed run, as a replay in
+    start order leaves it; rebuilding after a stop gives the same table."""
+    return _history_dimension(spark, folder, "dim_company", "company", "company_id", "bigint",
+                              ["name", "origin_country"])
 
 
 def build_dim_language(spark: SparkSession, folder: str) -> DataFrame:
-    """The language dimension built from every publishable landed run, replayed in start order."""
-    return _replayed_dimension(spark, folder, "dim_language")
+    """The language dimension built from every publishable landed run, as a replay in
+    start order leaves it; rebuilding after a stop gives the same table."""
+    return _history_dimension(spark, folder, "dim_language", "language", "iso_639_1", "string", ["name"])
 
 
 # -- streaming -----------------------------------------------------------------------

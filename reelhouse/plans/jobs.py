@@ -21,7 +21,7 @@ from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators.dates import extend_dim_date
 from reelhouse.plans.warehouse import FACT, Warehouse
-from reelhouse.sources.landed import documents, request_outcomes
+from reelhouse.sources.landed import decode_bodies, documents, request_outcomes
 from reelhouse.sources.listing import run_aborts
 
 DOC_KEEP = ["fetch_id", "run_id", "run_started_at", "snapshot_date", "fetched_at"]
@@ -92,11 +92,12 @@ def run_status(movie_docs: DataFrame, pages: DataFrame) -> DataFrame:
                   .select("run_id", F.explode("results.id").alias("movie_id"))
                   .filter(F.col("movie_id").isNotNull()).distinct()
                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("discovered")))
-    outcomes = request_outcomes(movie_docs)
+    decoded = checkpointed(decode_bodies(movie_docs, DOC_KEEP).dropDuplicates(["fetch_id"]))
+    outcomes = request_outcomes(movie_docs, decoded.select("fetch_id", "corrupt"))
     fetched = outcomes.groupBy("run_id").agg(
         F.count_if(F.col("ok_fetch_id").isNotNull() & ~F.coalesce(F.col("corrupt"), F.lit(True)))
         .alias("fetched"))
-    violations = document_violations(documents(movie_docs, DOC_KEEP))
+    violations = document_violations(decoded.filter(~F.col("corrupt")).drop("corrupt"))
     runs = page_runs.join(doc_runs, "run_id", "full_outer")
     out = (runs.join(run_aborts(pages), "run_id", "left").join(discovered, "run_id", "left")
            .join(fetched, "run_id", "left").join(violations, "run_id", "left"))
@@ -111,18 +112,27 @@ def run_status(movie_docs: DataFrame, pages: DataFrame) -> DataFrame:
         (~aborted & clean).alias("publishable"))
 
 
-def publishable_runs(movie_docs: DataFrame, pages: DataFrame, run_ids: Sequence[int] | None) -> DataFrame:
-    """(run_id, publishable) for the given runs, computed without touching the warehouse."""
-    docs = movie_docs.filter(run_filter(run_ids))
+def publishable_runs(docs: DataFrame, pages: DataFrame, run_ids: Sequence[int] | None) -> DataFrame:
+    """(run_id, publishable) for the given runs, from their usable documents and their
+    listing pages, without touching the warehouse."""
     page_rows = pages.filter(run_filter(run_ids))
     runs = docs.select("run_id").union(page_rows.select("run_id")).distinct()
-    violations = document_violations(documents(docs, DOC_KEEP))
+    violations = document_violations(docs)
     out = runs.join(run_aborts(page_rows), "run_id", "left").join(violations, "run_id", "left")
     ok = (~F.coalesce(F.col("aborted"), F.lit(False))
           & (F.coalesce(F.col("bad_docs"), F.lit(0)) == 0) & (F.coalesce(F.col("unnamed"), F.lit(0)) == 0))
     return out.select("run_id", ok.alias("publishable"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, so that the branches that
+    read it (ten tables, several checks) decode the documents once."""
+    from reelhouse.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 @dataclass
 class MergedBatch:
     """The merged tables of a batch, ready to publish."""
@@ -178,21 +188,20 @@ def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids:
                run_time=None) -> dict[int, bool]:
     """Loads the given runs onto the warehouse in one publish; returns run -> published.
 
-    Runs that may not publish change nothing.  All processed runs are
-    recorded in the manifest, so a replay can resume after them.
+    The runs' documents are decoded once.  Runs that may not publish change
+    nothing.  All processed runs are recorded in the manifest, so a replay
+    can resume after them.
     """
+    docs = checkpointed(batch_documents(movie_docs, run_ids, run_time))
     flags = {int(r["run_id"]): bool(r["publishable"])
-             for r in publishable_runs(movie_docs, pages, run_ids).collect()}
+             for r in publishable_runs(docs, pages, run_ids).collect()}
     for r in run_ids:
         flags.setdefault(int(r), True)
     good = [r for r in run_ids if flags[int(r)]]
     if not good:
         wh.publish(runs=list(run_ids))
         return flags
-    tables = wh.tables()
-    docs = batch_documents(movie_docs, good, run_time)
-    docs = docs.checkpoint() if docs.sparkSession.sparkContext.getCheckpointDir() else docs
-    batch = merge_batch(tables, docs)
+    batch = merge_batch(wh.tables(), docs.filter(run_filter(good)))
     if written_row_violations(batch):
         for r in good:
             flags[int(r)] = False
@@ -202,6 +211,15 @@ def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids:
     return flags
 
 
+def dimension_from_history(movie_docs: DataFrame, pages: DataFrame, dim: str) -> DataFrame:
+    """One dimension built from every landed run that may publish, as a replay in start
+    order would leave it: each run's first occurrence of a key, the latest run winning."""
+    docs = checkpointed(batch_documents(movie_docs))
+    good = publishable_runs(docs, pages, None).filter("publishable").select("run_id")
+    elements = N.dimension_elements(docs.join(good, "run_id", "left_semi"), ORDER_KEEP[:-1])
+    return M.first_dimension_rows(elements.filter(F.col("dim") == dim))
+
+
 def load_movies(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_id: int, run_time) -> DataFrame:
     """Loads one landed run and reports its batch counts and whether it published."""
     spark = movie_docs.sparkSession

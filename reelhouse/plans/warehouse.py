@@ -203,9 +203,8 @@ def init_warehouse(spark: SparkSession, root: str, snapshot_dir: str | None = No
         if snapshot_dir and name in STORED_TABLES:
             m.paths[name] = [f"{snapshot_dir.rstrip('/')}/{name}.parquet"]
         else:
-            path = wh._new_folder(name)
-            spark.createDataFrame([], spec.schema).write.parquet(path)
-            m.paths[name] = [path]
+            # An absent table starts empty: it has its schema and no files yet.
+            m.paths[name] = []
     wh._commit(m)
     return wh
 

@@ -93,10 +93,12 @@ def fetch_details(movie_docs: DataFrame) -> DataFrame:
     )
 
 
-def request_outcomes(movie_docs: DataFrame) -> DataFrame:
+def request_outcomes(movie_docs: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
     """Per (run_id, requested_id): attempts, the chosen status-200 attempt, whether its
-    body decodes, and the error of the last attempt.  The body is decoded once, only
-    for the chosen attempt.
+    body decodes, and the error of the last attempt.
+
+    ``decoded`` may pass already decoded deliveries (``fetch_id``, ``corrupt``)
+    so that a caller decoding the bodies anyway does it once.
     """
     deliveries = dedup_deliveries(
         movie_docs, ["fetch_id", "run_id", "requested_id", "attempt", "fetched_at", "http_status", "error"])
@@ -110,8 +112,10 @@ def request_outcomes(movie_docs: DataFrame) -> DataFrame:
         F.col("_ok.fetch_id").alias("ok_fetch_id"),
         F.col("_last.error").alias("last_error"),
     )
-    decoded = parse_documents(movie_docs).select(F.col("fetch_id").alias("ok_fetch_id"), "corrupt")
-    return chosen.join(decoded, "ok_fetch_id", "left")
+    if decoded is None:
+        decoded = parse_documents(movie_docs)
+    flags = decoded.select(F.col("fetch_id").alias("ok_fetch_id"), "corrupt")
+    return chosen.join(flags, "ok_fetch_id", "left")
 
 
 def skip_failed_records(movie_docs: DataFrame) -> DataFrame:
