@@ -66,13 +66,14 @@ def first_places(items: DataFrame) -> DataFrame:
 def distinct_ids_ordered(pages: DataFrame) -> DataFrame:
     """Each non-aborted run's distinct listed ids, ranked by first appearance (page, pos).
 
-    This is the order in which a load fetches details.  The rank is a window
-    per run over the already de-duplicated ids, so only one row per id moves.
+    This is the order in which a load fetches details.  Ranks are computed
+    over range partitions of (run, page, pos), so a run with a very long
+    listing is numbered by many tasks, not one.
     """
-    from pyspark.sql import Window
+    from reelhouse.operators.ranking import row_number_within
 
     firsts = first_places(extract_ids(pages))
     ok_runs = run_aborts(pages).filter(~F.col("aborted")).select("run_id")
-    w = Window.partitionBy("run_id").orderBy("first_page", "first_pos")
-    return (firsts.join(ok_runs, "run_id", "left_semi")
-            .select("run_id", "movie_id", F.row_number().over(w).cast("int").alias("ord")))
+    kept = firsts.join(ok_runs, "run_id", "left_semi").select("run_id", "movie_id", "first_page", "first_pos")
+    ranked = row_number_within(kept, ["run_id"], ["first_page", "first_pos"], "ord")
+    return ranked.select("run_id", "movie_id", "ord")
