@@ -24,9 +24,14 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[str],
     ``partitions`` sets the range partitions (default: the session's shuffle
     partitions).
     """
+    from reelhouse.session import checkpoint_root
+
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group) + list(order)
-    parts = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Materialized once, so the counts and the numbering read the same
+    # partition assignment, and a lost executor does not re-sample the ranges.
+    parts = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = parts.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
