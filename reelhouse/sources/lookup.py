@@ -25,20 +25,22 @@ def _require(spark: SparkSession, path: str) -> None:
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads the lookup CSV by header names; a missing file is an error.
 
-    Every field is read as text with no NULL marker, so blank fields stay
-    empty strings and ``NA`` stays ``NA``.  The file is small by nature (one
+    Every field is read as text: blank fields are empty strings and ``NA``
+    stays ``NA``.  The file is small by nature (one
     row per country code), so numbering its rows in one ordered window is
     cheap.
     """
     _require(spark, path)
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("nullValue", None).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
            .csv(path))
     missing = [c for c in LOOKUP_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"lookup file lacks columns {missing}")
-    ordered = raw.select(*LOOKUP_COLUMNS).withColumn("_seq", F.monotonically_increasing_id())
+    # A CSV field has no NULL: a blank field is the empty string.
+    fields = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in LOOKUP_COLUMNS]
+    ordered = raw.select(*fields).withColumn("_seq", F.monotonically_increasing_id())
     line_no = (F.row_number().over(Window.orderBy("_seq")) + 1).cast("bigint")
     return ordered.select(line_no.alias("line_no"), *LOOKUP_COLUMNS)
 
