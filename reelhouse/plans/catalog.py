@@ -280,16 +280,9 @@ def cascade_delete(spark: SparkSession, folder: str, movie_ids: DataFrame | None
     if movie_ids is None:
         movie_ids = before["dim_movie"].filter(F.col("title").isNull()).select("movie_id")
     after = M.cascade_delete(before, movie_ids)
-    changed = {n: df for n, df in after.items() if "movie_id" in df.columns}
-    wh.publish(replace={n: df for n, df in changed.items() if n != "fact_movie_daily"},
-               fact_days=None)
-    if "fact_movie_daily" in changed:
-        # The fact is replaced whole here: deletes touch every day.
-        fact_path = wh._new_folder("fact_movie_daily")
-        changed["fact_movie_daily"].write.parquet(fact_path)
-        m = W.Manifest(wh.manifest.version + 1, dict(wh.manifest.paths), {}, list(wh.manifest.published_runs))
-        m.paths["fact_movie_daily"] = [fact_path]
-        wh._commit(m)
+    # Deletes touch every snapshot day, so the fact is rewritten whole, in the
+    # same publish as the other reduced tables.
+    wh.publish(replace={n: df for n, df in after.items() if "movie_id" in df.columns})
     counts = []
     for n in names:
         counts.append(before[n].select(F.lit(n).alias("table_name"), F.lit(True).alias("_before")))
@@ -323,12 +316,14 @@ def validate_warehouse(spark: SparkSession, folder: str, anchor=None) -> DataFra
 
 
 def has_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the stored movie table has a row; a missing or unreadable table is false.
+
+    The probe reads at most one row, eagerly, so a broken table is caught here."""
     try:
-        movies = table(spark, folder, "dim_movie")
-        movies.schema
+        found = table(spark, folder, "dim_movie").limit(1).count() > 0
     except Exception:
-        movies = None
-    return Q.has_data(movies)
+        found = False
+    return spark.createDataFrame([(found,)], "has_data boolean")
 
 
 # -- calendar ------------------------------------------------------------------------

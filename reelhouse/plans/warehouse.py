@@ -144,8 +144,9 @@ class Warehouse:
     ) -> Manifest:
         """Writes new folders and publishes them together in one new manifest.
 
-        ``replace`` tables are rewritten whole, ``append`` tables get one more
-        folder, and ``fact_days`` holds complete rows of the days it touches.
+        ``replace`` tables are rewritten whole (the fact too, when a change
+        touches every day), ``append`` tables get one more folder, and
+        ``fact_days`` holds complete rows of the days it touches.
         ``runs`` are recorded as published.  Nothing is visible until the
         manifest is in place.
         """
@@ -153,6 +154,8 @@ class Warehouse:
                      dict(self.manifest.fact_days), list(self.manifest.published_runs))
         for name, df in (replace or {}).items():
             m.paths[name] = [self._write(name, df)]
+            if name == FACT:
+                m.fact_days = {}
         for name, df in (append or {}).items():
             m.paths.setdefault(name, [])
             m.paths[name].append(self._write(name, df))

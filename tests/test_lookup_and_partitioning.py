@@ -53,3 +53,20 @@ def test_reports_do_not_depend_on_partitioning(spark, small_dir, parts):
     base = run(fact, movies, bridge)
     shuffled = run(fact.repartition(parts, F.rand(parts)), movies.repartition(parts), bridge.repartition(parts))
     assert base == shuffled
+
+
+def test_reach_estimates_lie_within_five_percent(spark, small_dir):
+    latest = R.movie_latest(catalog.table(spark, small_dir, "fact_movie_daily"),
+                            catalog.table(spark, small_dir, "dim_movie"))
+    rows = R.join_genre_bridge(latest, catalog.table(spark, small_dir, "bridge_movie_genre"),
+                               catalog.table(spark, small_dir, "dim_genre"))
+    exact = {r.genre_id: r.nb_movies for r in R.genre_popularity(rows).collect()}
+    approx = {r.genre_id: r.approx_movies for r in R.genre_reach_approx(rows).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[g] - exact[g]) <= 0.05 * exact[g] for g in exact)
+    crow = R.join_country_bridge(latest, catalog.table(spark, small_dir, "bridge_movie_country"),
+                                 catalog.table(spark, small_dir, "dim_country"))
+    cexact = {r.continent: r.n_movies for r in R.continent_popularity(crow).collect()}
+    capprox = {r.continent: r.approx_movies for r in R.continent_reach_approx(crow).collect()}
+    assert set(cexact) == set(capprox)
+    assert all(abs(capprox[c] - cexact[c]) <= 0.05 * cexact[c] for c in cexact)
