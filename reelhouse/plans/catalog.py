@@ -230,7 +230,8 @@ def load_daily_snapshot(spark: SparkSession, folder: str, run_id: int | None = N
     of the stored one and read back."""
     run_id, run_time, docs = _run_docs(spark, folder, run_id, run_time)
     wh = _fresh_warehouse(spark, folder)
-    day_rows = M.load_daily_snapshot(wh.table("fact_movie_daily"), N.project_fact(docs, J.ORDER_KEEP))
+    days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
+    day_rows = M.load_daily_snapshot(wh.fact_for_days(days), N.project_fact(docs, J.ORDER_KEEP))
     wh.publish(fact_days=day_rows)
     day = docs.select("snapshot_date").distinct()
     return wh.table("fact_movie_daily").join(day.withColumnRenamed("snapshot_date", "date_id"), "date_id",
@@ -466,7 +467,7 @@ def refresh_movie_latest(spark: SparkSession, folder: str, run_id: int | None =
     wh = _fresh_warehouse(spark, folder)
     stored_path = scratch_path(spark, "movie-latest")
     R.movie_latest(wh.table("fact_movie_daily"), wh.table("dim_movie")).write.parquet(stored_path)
-    batch = J.merge_batch(wh.tables(), docs)
+    batch = J.merge_batch(wh.tables(), docs, wh.fact_for_days)
     wh.publish(replace={"dim_movie": batch.replace["dim_movie"]}, fact_days=batch.fact_days)
     _, _, fresh_docs = _run_docs(spark, folder, run_id, run_time)
     loaded = fresh_docs.select(F.col("doc_id").alias("movie_id")).filter(F.col("movie_id").isNotNull())

@@ -144,8 +144,15 @@ class MergedBatch:
     firsts: DataFrame
 
 
-def merge_batch(tables: dict[str, DataFrame], docs: DataFrame) -> MergedBatch:
-    """Merges a batch of usable documents (with ``run_time``) into the warehouse tables."""
+def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None) -> MergedBatch:
+    """Merges a batch of usable documents (with ``run_time``) into the warehouse tables.
+
+    ``fact_of_days`` reads the stored fact rows of a list of days; with it, only
+    the batch's snapshot days are read instead of the whole history.  Links
+    are compared only with the stored links of the batch's movies.
+    """
+    from reelhouse.plans.reports import small_side
+
     movie_rows = N.project_movie(docs, ORDER_KEEP)
     src = M.movie_source(movie_rows)
     elements = N.dimension_elements(docs, ORDER_KEEP[:-1])
@@ -162,14 +169,20 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame) -> MergedBatch:
         "dim_date": extend_dim_date(docs.select(F.col("snapshot_date").alias("date_id")), tables["dim_date"]),
     }
     append = {}
+    batch_movies = small_side(docs.select(F.col("doc_id").alias("movie_id")).filter("movie_id IS NOT NULL")
+                              .distinct())
     for dim, table in N.LINK_TABLES.items():
         key = N.DIMENSIONS[dim][1]
         pairs = N.bridge_pairs(docs, dim, keep=[])
-        target = tables[table]
-        append[table] = pairs.select("movie_id", key).join(target.select("movie_id", key),
-                                                           ["movie_id", key], "left_anti")
+        stored = tables[table].select("movie_id", key).join(batch_movies, "movie_id", "left_semi")
+        append[table] = pairs.select("movie_id", key).join(stored, ["movie_id", key], "left_anti")
     fact_rows = N.project_fact(docs, ORDER_KEEP)
-    day_rows = M.load_daily_snapshot(tables[FACT], fact_rows)
+    if fact_of_days is not None:
+        days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
+        stored_fact = fact_of_days(days)
+    else:
+        stored_fact = tables[FACT]
+    day_rows = M.load_daily_snapshot(stored_fact, fact_rows)
     return MergedBatch(replace, append, day_rows, src, firsts)
 
 
@@ -201,7 +214,7 @@ def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids:
     if not good:
         wh.publish(runs=list(run_ids))
         return flags
-    batch = merge_batch(wh.tables(), docs.filter(run_filter(good)))
+    batch = merge_batch(wh.tables(), docs.filter(run_filter(good)), wh.fact_for_days)
     if written_row_violations(batch):
         for r in good:
             flags[int(r)] = False

@@ -122,6 +122,29 @@ class Warehouse:
         replaced = reader.parquet(*sorted(set(self.manifest.fact_days.values())))
         return kept.unionByName(replaced)
 
+    def fact_for_days(self, days) -> DataFrame:
+        """The fact rows of the given snapshot days only, reading only their files.
+
+        Days stored in their own folders are read from those; the others come
+        from the base files with a pushed-down day filter.
+        """
+        spec = WAREHOUSE_TABLES[FACT]
+        reader = self.spark.read.schema(spec.schema)
+        wanted = sorted({d.isoformat() if hasattr(d, "isoformat") else str(d) for d in days})
+        own = sorted({self.manifest.fact_days[d] for d in wanted if d in self.manifest.fact_days})
+        rest = [F.lit(d).cast("date") for d in wanted if d not in self.manifest.fact_days]
+        parts = []
+        if own:
+            parts.append(reader.parquet(*own))
+        if rest and self.manifest.paths.get(FACT):
+            parts.append(reader.parquet(*self.manifest.paths[FACT]).filter(F.col("date_id").isin(*rest)))
+        if not parts:
+            return self.spark.createDataFrame([], spec.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
 
