@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions import scalars as Fn
 from reelhouse.operators import dates as D
 from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
@@ -577,3 +578,75 @@ def publish_batch(spark: SparkSession, folder: str, run_id: int | None = None, r
     return spark.createDataFrame(
         rows, "table_name string, run_id bigint, published boolean, version_before int, version_after int, "
               "folders int")
+
+
+# -- calendar and column functions over the stored tables ----------------------------
+
+def build_dim_date(spark: SparkSession, folder: str, anchor=None) -> DataFrame:
+    """The calendar around one day (default: the newest stored snapshot day)."""
+    anchor = default_anchor(spark, folder) if anchor is None else anchor
+    return D.build_dim_date(spark, anchor)
+
+
+def _fields(spark: SparkSession, folder: str) -> DataFrame:
+    return L.documents(table(spark, folder, "movie_docs"), ["fetch_id"])
+
+
+def empty_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's release date text with '' turned into NULL."""
+    return _fields(spark, folder).select("fetch_id", "release_date",
+                                         Fn.empty_to_null("release_date").alias("release_date_or_null"))
+
+
+def first_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's display title: the title unless NULL or empty, else the name."""
+    return _fields(spark, folder).select("fetch_id", "title", "name",
+                                         Fn.first_non_empty("title", "name").alias("display_title"))
+
+
+def null_to_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's budget and revenue with NULL turned into 0."""
+    return _fields(spark, folder).select(
+        "fetch_id", "budget", "revenue", Fn.null_to_default("budget", 0).cast("bigint").alias("budget_usd"),
+        Fn.null_to_default("revenue", 0).cast("bigint").alias("revenue_usd"))
+
+
+def to_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's adult flag with a missing value read as false."""
+    return _fields(spark, folder).select("fetch_id", "adult", Fn.to_flag("adult").alias("adult_flag"))
+
+
+def iso_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's release date parsed strictly as yyyy-MM-dd, and whether the text
+    was present but invalid."""
+    return _fields(spark, folder).select("fetch_id", "release_date",
+                                         Fn.iso_date("release_date").alias("release_day"),
+                                         Fn.is_bad_iso_date("release_date").alias("bad_release_date"))
+
+
+def strip_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup fields without leading and trailing Unicode white space."""
+    lk = table(spark, folder, "continent_lookup")
+    return lk.select("line_no", Fn.strip_whitespace("iso_3166_1").alias("iso_3166_1"),
+                     Fn.strip_whitespace("continent").alias("continent"))
+
+
+def upper_code(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup codes upper-cased."""
+    lk = table(spark, folder, "continent_lookup")
+    return lk.select("line_no", "iso_3166_1", Fn.upper_code("iso_3166_1").alias("code"))
+
+
+def date_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored snapshot day: its calendar bounds (three years before, two after) and
+    the next day."""
+    days = table(spark, folder, "fact_movie_daily").select("date_id").distinct()
+    return days.select("date_id", Fn.calendar_start(F.col("date_id")).alias("calendar_start"),
+                       Fn.calendar_end(F.col("date_id")).alias("calendar_end"),
+                       F.date_add("date_id", 1).alias("next_day"))
+
+
+def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts of every stored snapshot day (ISO week, Sunday = 0)."""
+    days = table(spark, folder, "fact_movie_daily").select("date_id").distinct()
+    return D.calendar_rows(days)
