@@ -151,7 +151,6 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
     the batch's snapshot days are read instead of the whole history.  Links
     are compared only with the stored links of the batch's movies.
     """
-    from reelhouse.plans.reports import small_side
 
     movie_rows = N.project_movie(docs, ORDER_KEEP)
     src = M.movie_source(movie_rows)
@@ -169,8 +168,9 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
         "dim_date": extend_dim_date(docs.select(F.col("snapshot_date").alias("date_id")), tables["dim_date"]),
     }
     append = {}
-    batch_movies = small_side(docs.select(F.col("doc_id").alias("movie_id")).filter("movie_id IS NOT NULL")
-                              .distinct())
+    # A daily batch is small next to the stored links, so adaptive execution
+    # broadcasts it at run time; a large replay batch joins by shuffle.
+    batch_movies = docs.select(F.col("doc_id").alias("movie_id")).filter("movie_id IS NOT NULL").distinct()
     for dim, table in N.LINK_TABLES.items():
         key = N.DIMENSIONS[dim][1]
         pairs = N.bridge_pairs(docs, dim, keep=[])

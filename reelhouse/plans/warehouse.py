@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -86,8 +87,9 @@ class Manifest:
 class Warehouse:
     """The eleven warehouse tables under ``root``, read through the newest manifest."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, write_threads: int = 6):
         self.spark = spark
+        self.write_threads = write_threads
         self.root = root.rstrip("/")
         self.manifest = self._newest_manifest()
 
@@ -175,30 +177,46 @@ class Warehouse:
         """
         m = Manifest(self.manifest.version + 1, {k: list(v) for k, v in self.manifest.paths.items()},
                      dict(self.manifest.fact_days), list(self.manifest.published_runs))
-        for name, df in (replace or {}).items():
-            m.paths[name] = [self._write(name, df)]
-            if name == FACT:
-                m.fact_days = {}
-        for name, df in (append or {}).items():
-            m.paths.setdefault(name, [])
-            m.paths[name].append(self._write(name, df))
+        # The writes are independent Spark jobs; they run concurrently and the
+        # manifest is committed only after every one has finished.
+        tasks = [("replace", name, df) for name, df in (replace or {}).items()]
+        tasks += [("append", name, df) for name, df in (append or {}).items()]
         if fact_days is not None:
-            path = self._new_folder(FACT)
-            spec = WAREHOUSE_TABLES[FACT]
-            rows = fact_days.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
-            # One sub-folder per day (the rows keep their date_id), so the
-            # manifest can repoint single days.
-            (rows.withColumn("day", F.date_format("date_id", "yyyy-MM-dd"))
-             .repartition("day").write.partitionBy("day").parquet(path))
-            fs, p = _fs(self.spark, path)
-            for status in fs.listStatus(p):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("day="):
-                    m.fact_days[name[len("day="):]] = f"{path}/{name}"
+            tasks.append(("days", FACT, fact_days))
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), self.write_threads))) as pool:
+            written = list(pool.map(lambda t: (t[0], t[1], self._write_task(t[0], t[1], t[2])), tasks))
+        for kind, name, result in written:
+            if kind == "replace":
+                m.paths[name] = [result]
+                if name == FACT:
+                    m.fact_days = {}
+            elif kind == "append":
+                m.paths.setdefault(name, [])
+                m.paths[name].append(result)
+            else:
+                m.fact_days.update(result)
         m.published_runs.extend(int(r) for r in (runs or []))
         self._commit(m)
         return m
 
+    def _write_task(self, kind: str, name: str, df: DataFrame):
+        if kind != "days":
+            return self._write(name, df)
+        path = self._new_folder(FACT)
+        spec = WAREHOUSE_TABLES[FACT]
+        rows = df.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
+        # One sub-folder per day (the rows keep their date_id), so the
+        # manifest can repoint single days.
+        (rows.withColumn("day", F.date_format("date_id", "yyyy-MM-dd"))
+         .repartition("day").write.partitionBy("day").parquet(path))
+        fs, p = _fs(self.spark, path)
+        days = {}
+        for status in fs.listStatus(p):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith("day="):
+                days[folder[len("day="):]] = f"{path}/{folder}"
+        return days
+
     def _commit(self, m: Manifest) -> None:
         final = self._manifest_path(m.version)
         tmp = f"{self.root}/{MANIFEST_DIR}/.{uuid.uuid4().hex}.tmp"
