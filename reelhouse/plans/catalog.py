@@ -76,13 +76,18 @@ def default_anchor(spark: SparkSession, folder: str):
     return table(spark, folder, "fact_movie_daily").agg(F.max("date_id")).collect()[0][0]
 
 
-def _run_docs(spark: SparkSession, folder: str, run_id: int | None, run_time=None):
+def _run_params(spark: SparkSession, folder: str, run_id: int | None, run_time=None):
     if run_id is None:
         run_id, start = default_run(spark, folder)
         run_time = start if run_time is None else run_time
     elif run_time is None:
         run_time = (table(spark, folder, "movie_docs").filter(F.col("run_id") == run_id)
                     .agg(F.min("run_started_at")).collect()[0][0])
+    return run_id, run_time
+
+
+def _run_docs(spark: SparkSession, folder: str, run_id: int | None, run_time=None):
+    run_id, run_time = _run_params(spark, folder, run_id, run_time)
     return run_id, run_time, J.batch_documents(table(spark, folder, "movie_docs"), [run_id], run_time)
 
 
@@ -495,7 +500,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_movies(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
-    run_id, run_time, _ = _run_docs(spark, folder, run_id, run_time)
+    run_id, run_time = _run_params(spark, folder, run_id, run_time)
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     return J.load_movies(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
@@ -509,7 +514,7 @@ def load_continents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
-    run_id, run_time, _ = _run_docs(spark, folder, run_id, run_time)
+    run_id, run_time = _run_params(spark, folder, run_id, run_time)
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     return J.full_refresh(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
@@ -567,7 +572,7 @@ def stream_discovered_ids(spark: SparkSession, folder: str) -> DataFrame:
 def publish_batch(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
     """Loads one run and lists, per warehouse table, the manifest version and the folders
     readers now see: all ten tables of the load change in one manifest or none do."""
-    run_id, run_time, _ = _run_docs(spark, folder, run_id, run_time)
+    run_id, run_time = _run_params(spark, folder, run_id, run_time)
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     before = wh.manifest.version

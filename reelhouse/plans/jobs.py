@@ -198,14 +198,15 @@ def written_row_violations(batch: MergedBatch) -> int:
 
 
 def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids: Sequence[int],
-               run_time=None) -> dict[int, bool]:
+               run_time=None, docs: DataFrame | None = None) -> dict[int, bool]:
     """Loads the given runs onto the warehouse in one publish; returns run -> published.
 
-    The runs' documents are decoded once.  Runs that may not publish change
-    nothing.  All processed runs are recorded in the manifest, so a replay
-    can resume after them.
+    The runs' documents are decoded once (``docs`` may pass them already
+    decoded).  Runs that may not publish change nothing.  All processed runs
+    are recorded in the manifest, so a replay can resume after them.
     """
-    docs = checkpointed(batch_documents(movie_docs, run_ids, run_time))
+    if docs is None:
+        docs = checkpointed(batch_documents(movie_docs, run_ids, run_time))
     flags = {int(r["run_id"]): bool(r["publishable"])
              for r in publishable_runs(docs, pages, run_ids).collect()}
     for r in run_ids:
@@ -236,11 +237,12 @@ def dimension_from_history(movie_docs: DataFrame, pages: DataFrame, dim: str) ->
 def load_movies(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_id: int, run_time) -> DataFrame:
     """Loads one landed run and reports its batch counts and whether it published."""
     spark = movie_docs.sparkSession
-    docs = batch_documents(movie_docs, [run_id], run_time)
-    counts = batch_counts(docs, spark.createDataFrame([(int(run_id),)], "run_id bigint"))
-    counts = counts.checkpoint()
-    published = apply_runs(wh, movie_docs, pages, [run_id], run_time)[int(run_id)]
-    return counts.withColumn("published", F.lit(published))
+    docs = checkpointed(batch_documents(movie_docs, [run_id], run_time))
+    counts = batch_counts(docs, spark.createDataFrame([(int(run_id),)], "run_id bigint")).collect()[0]
+    published = apply_runs(wh, movie_docs, pages, [run_id], run_time, docs=docs)[int(run_id)]
+    return spark.createDataFrame([tuple(counts) + (published,)],
+                                 "run_id bigint, movies bigint, genres bigint, companies bigint, countries bigint, "
+                                 "languages bigint, published boolean")
 
 
 def load_continents(wh: Warehouse, lookup: DataFrame) -> DataFrame:
