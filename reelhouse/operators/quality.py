@@ -135,7 +135,11 @@ def has_data(dim_movie: DataFrame | None) -> DataFrame:
 
 def validate_warehouse(tables: Mapping[str, DataFrame], anchor) -> DataFrame:
     """Per table and check: rows with a NULL required column, surplus rows of duplicated
-    keys, and rows with at least one orphan reference.  18 rows, zeros included."""
+    keys, and rows with at least one orphan reference.  18 rows, zeros included.
+
+    Each table is read once for its required columns and references together
+    (parents joined as flags), and once more for its key counts.
+    """
     parts = []
     required: dict[str, list[str]] = {}
     for t, c in NOT_NULL_COLUMNS:
@@ -146,30 +150,24 @@ def validate_warehouse(tables: Mapping[str, DataFrame], anchor) -> DataFrame:
         for c in required[t]:
             cond = F.col(c).isNull()
             any_null = cond if any_null is None else any_null | cond
-        nn = df.agg(F.count_if(any_null).cast("bigint").alias("violations"))
-        parts.append(nn.select(F.lit(t).alias("table_name"), F.lit("not_null").alias("check_name"),
-                               "violations"))
+        flagged = df
+        bad = F.lit(False)
+        for i, (child, col, parent, pcol) in enumerate(r for r in REFERENCES if r[0] == t):
+            if parent == "dim_date" and "dim_date" not in tables:
+                lo, hi = calendar_bounds(anchor)
+                cond = F.col(col).isNotNull() & ~F.col(col).between(lo, hi)
+            else:
+                parents = (tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
+                           .distinct().withColumn(f"_p{i}", F.lit(True)))
+                flagged = flagged.join(parents, col, "left")
+                cond = F.col(col).isNotNull() & F.col(f"_p{i}").isNull()
+            bad = bad | cond
+        counts = flagged.agg(F.count_if(any_null).cast("bigint").alias("nn"),
+                             F.count_if(bad).cast("bigint").alias("fk"))
+        parts.append(counts.selectExpr(f"'{t}' AS table_name",
+                                       "stack(2, 'not_null', nn, 'foreign_key', fk) AS (check_name, violations)"))
         dup = duplicate_keys(df, WAREHOUSE_TABLES[t].key)
         pk = dup.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("violations"))
         parts.append(pk.select(F.lit(t).alias("table_name"), F.lit("primary_key").alias("check_name"),
                                "violations"))
-        refs = [r for r in REFERENCES if r[0] == t]
-        if refs:
-            flagged = df
-            bad = None
-            for i, (child, col, parent, pcol) in enumerate(refs):
-                if parent == "dim_date" and "dim_date" not in tables:
-                    lo, hi = calendar_bounds(anchor)
-                    cond = F.col(col).isNotNull() & ~F.col(col).between(lo, hi)
-                else:
-                    parents = (tables[parent].select(F.col(pcol).alias(col)).filter(F.col(col).isNotNull())
-                               .distinct().withColumn(f"_p{i}", F.lit(True)))
-                    flagged = flagged.join(parents, col, "left")
-                    cond = F.col(col).isNotNull() & F.col(f"_p{i}").isNull()
-                bad = cond if bad is None else bad | cond
-            fk = flagged.agg(F.count_if(bad).cast("bigint").alias("violations"))
-        else:
-            fk = df.sparkSession.createDataFrame([(0,)], "violations bigint")
-        parts.append(fk.select(F.lit(t).alias("table_name"), F.lit("foreign_key").alias("check_name"),
-                               "violations"))
     return _union_all(parts)
