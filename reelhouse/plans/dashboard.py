@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.merge import merge_fact
 from reelhouse.plans import reports as R
 
 SECTIONS = ("kpis", "top_genres", "top_movies", "continent_ranking", "continent_drilldown")
@@ -89,7 +88,3 @@ def refresh_latest(latest: DataFrame, day_rows: DataFrame, dim_movie: DataFrame,
     titled = merged.join(movies, "movie_id", "inner")
     out_cols = ["movie_id", "title", "release_date", "popularity", "vote_average", "vote_count", "snapshot_date"]
     return titled.select(*out_cols).unionByName(untouched.select(*out_cols))
-
-
-def refreshed_fact(fact: DataFrame, day_rows: DataFrame) -> DataFrame:
-    return merge_fact(fact, day_rows)

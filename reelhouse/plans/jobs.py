@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.scalars import first_non_empty, is_bad_iso_date
 from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators.dates import extend_dim_date
@@ -67,8 +68,8 @@ def document_violations(docs: DataFrame) -> DataFrame:
         return F.coalesce(F.exists(F.col(array), lambda e: e[field].isNull()), F.lit(False))
 
     bad_doc = (F.col("doc_id").isNull()
-               | N.first_non_empty("title", "name").isNull()
-               | N.is_bad_iso_date("release_date")
+               | first_non_empty("title", "name").isNull()
+               | is_bad_iso_date("release_date")
                | missing_id("genres", "id") | missing_id("production_companies", "id")
                | missing_id("production_countries", "iso_3166_1") | missing_id("spoken_languages", "iso_639_1"))
     per_doc = docs.groupBy("run_id").agg(F.count_if(bad_doc).alias("bad_docs"))
