@@ -6,6 +6,7 @@ The run is the newest daily run by start, and the run time is its start.
 
 from __future__ import annotations
 
+from reelhouse.functions.timestamps_sql import naive_timestamps
 from reelhouse.sources.landed_sql import DECODED_DOCUMENTS_CTE, DEFAULT_RUN_CTE, DIMENSION_ELEMENTS_CTE
 
 # Leading and trailing Unicode white space (separators plus the ASCII and other
@@ -163,3 +164,11 @@ SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(quarter(date_id) AS
        CAST(weekofyear(date_id) AS INTEGER) AS week, CAST(dayofweek(date_id) AS INTEGER) AS dow
 FROM all_days
 """
+
+UPSERT_UPDATE_SQL = naive_timestamps(UPSERT_UPDATE_SQL, ['inserted_at', 'updated_at'])
+
+INSERT_DEFAULTS_SQL = naive_timestamps(INSERT_DEFAULTS_SQL, ['inserted_at', 'updated_at'])
+
+TOUCH_UPDATED_AT_SQL = naive_timestamps(TOUCH_UPDATED_AT_SQL, ['inserted_at', 'updated_at'])
+
+LOAD_DAILY_SNAPSHOT_SQL = naive_timestamps(LOAD_DAILY_SNAPSHOT_SQL, ['inserted_at'])

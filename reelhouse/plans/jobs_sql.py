@@ -8,6 +8,7 @@ element without its id, and no first-seen genre or company lacks a name.
 
 from __future__ import annotations
 
+from reelhouse.functions.timestamps_sql import naive_timestamps
 from reelhouse.operators.merge_sql import CLEAN_LOOKUP_CTE
 from reelhouse.plans.reports_sql import MOVIE_LATEST_CTE
 from reelhouse.sources.landed_sql import DECODED_DOCUMENTS_CTE, DEFAULT_RUN_CTE, DIMENSION_ELEMENTS_CTE
@@ -209,3 +210,5 @@ SELECT * FROM (VALUES
   ('fact_movie_daily', 'inserted_at', 'timestamp', NULL, false))
   AS t(table_name, column_name, data_type, key_position, required)
 """
+
+REPLAY_RUNS_SQL = naive_timestamps(REPLAY_RUNS_SQL, ['inserted_at'])

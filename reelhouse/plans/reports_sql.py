@@ -3,6 +3,8 @@ the warehouse tables.  Descending orders put NULLs first; rank ties end in a key
 
 from __future__ import annotations
 
+from reelhouse.functions.timestamps_sql import naive_timestamps
+
 # Each movie's newest snapshot: greatest date_id, then inserted_at, with title.
 MOVIE_LATEST_CTE = """
 newest AS (
@@ -163,3 +165,5 @@ FROM k
 """
 
 HAS_DATA_SQL = "SELECT count(*) > 0 AS has_data FROM dim_movie"
+
+JOIN_LATEST_FACT_SQL = naive_timestamps(JOIN_LATEST_FACT_SQL, ['inserted_at'])

@@ -10,6 +10,8 @@ objects for the four lists); text fields accept any value.
 
 from __future__ import annotations
 
+from reelhouse.functions.timestamps_sql import naive_timestamps
+
 _INT = "('BIGINT', 'UBIGINT', 'NULL')"
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
 _BOOL = "('BOOLEAN', 'NULL')"
@@ -231,3 +233,5 @@ SELECT dim, key, arg_min_null(name, struct_pack(t := fetched_at, f := fetch_id,
 FROM elements WHERE key IS NOT NULL AND run_id = (SELECT run_id FROM chosen_run)
 GROUP BY dim, key
 """
+
+DEDUP_DELIVERIES_SQL = naive_timestamps(DEDUP_DELIVERIES_SQL, ['run_started_at', 'fetched_at', 'landed_at'])
