@@ -223,7 +223,8 @@ class Warehouse:
         _write_text(self.spark, tmp, m.to_json())
         fs, src = _fs(self.spark, tmp)
         _, dst = _fs(self.spark, final)
-        if not fs.rename(src, dst):
+        # Some file systems let a rename replace an existing file, so look first.
+        if fs.exists(dst) or not fs.rename(src, dst):
             fs.delete(src, False)
             raise RuntimeError(f"another writer published version {m.version} first")
         self.manifest = m

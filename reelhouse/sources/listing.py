@@ -2,7 +2,7 @@
 
 ``discover_pages`` holds one row per attempt to fetch one page of a run's
 popularity-sorted listing.  A page that never returned 200 aborts its run,
-as a failed page stops the reference load before any detail is fetched.
+since a load stops at a failed page before any detail is fetched.
 """
 
 from __future__ import annotations
