@@ -77,18 +77,20 @@ def default_anchor(spark: SparkSession, folder: str):
 
 
 def _run_params(spark: SparkSession, folder: str, run_id: int | None, run_time=None):
+    """The run (default: the newest daily run), its run time (default: its start)
+    and its snapshot days."""
     if run_id is None:
-        run_id, start = default_run(spark, folder)
-        run_time = start if run_time is None else run_time
-    elif run_time is None:
-        run_time = (table(spark, folder, "movie_docs").filter(F.col("run_id") == run_id)
-                    .agg(F.min("run_started_at")).collect()[0][0])
-    return run_id, run_time
+        run_id, _ = default_run(spark, folder)
+    row = (table(spark, folder, "movie_docs").filter(F.col("run_id") == run_id)
+           .agg(F.min("run_started_at").alias("start"), F.collect_set("snapshot_date").alias("days"))
+           .collect()[0])
+    run_time = row["start"] if run_time is None else run_time
+    return run_id, run_time, sorted(row["days"] or [])
 
 
 def _run_docs(spark: SparkSession, folder: str, run_id: int | None, run_time=None):
-    run_id, run_time = _run_params(spark, folder, run_id, run_time)
-    return run_id, run_time, J.batch_documents(table(spark, folder, "movie_docs"), [run_id], run_time)
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
+    return run_id, run_time, J.batch_documents(table(spark, folder, "movie_docs"), [run_id], run_time, days)
 
 
 def _fresh_warehouse(spark: SparkSession, folder: str) -> W.Warehouse:
@@ -500,11 +502,11 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_movies(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
-    run_id, run_time = _run_params(spark, folder, run_id, run_time)
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     return J.load_movies(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
-                         run_id, run_time)
+                         run_id, run_time, days)
 
 
 def load_continents(spark: SparkSession, folder: str) -> DataFrame:
@@ -514,12 +516,12 @@ def load_continents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
-    run_id, run_time = _run_params(spark, folder, run_id, run_time)
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     return J.full_refresh(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
                           read_lookup_table(spark, f"{folder.rstrip('/')}/continent_lookup.parquet"),
-                          run_id, run_time)
+                          run_id, run_time, days)
 
 
 def replay_runs(spark: SparkSession, folder: str, runs_per_publish: int | None = None) -> DataFrame:
@@ -572,12 +574,12 @@ def stream_discovered_ids(spark: SparkSession, folder: str) -> DataFrame:
 def publish_batch(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
     """Loads one run and lists, per warehouse table, the manifest version and the folders
     readers now see: all ten tables of the load change in one manifest or none do."""
-    run_id, run_time = _run_params(spark, folder, run_id, run_time)
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     before = wh.manifest.version
     flags = J.apply_runs(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
-                         [run_id], run_time)
+                         [run_id], run_time, days=days)
     rows = [(name, int(run_id), bool(flags[int(run_id)]), before, wh.manifest.version, len(paths))
             for name, paths in sorted(wh.manifest.paths.items())]
     return spark.createDataFrame(

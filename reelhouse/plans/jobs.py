@@ -37,13 +37,18 @@ def run_filter(run_ids: Sequence[int] | None) -> Column:
 
 
 def batch_documents(movie_docs: DataFrame, run_ids: Sequence[int] | None = None,
-                    run_time=None) -> DataFrame:
+                    run_time=None, days: Sequence | None = None) -> DataFrame:
     """Usable documents of the given runs (all runs when None), with ``run_time``.
 
     ``run_time`` is the run's start unless a fixed time is given.  The run
-    filter is applied before de-duplication, so it reaches the Parquet scan.
+    filter is applied before de-duplication, so it reaches the Parquet scan;
+    ``days`` (the runs' snapshot days, when known) adds a day filter, which
+    prunes a landing table laid out by day to those days.
     """
-    docs = documents(movie_docs.filter(run_filter(run_ids)), DOC_KEEP)
+    landed = movie_docs.filter(run_filter(run_ids))
+    if days:
+        landed = landed.filter(F.col("snapshot_date").isin([F.lit(d).cast("date") for d in days]))
+    docs = documents(landed, DOC_KEEP)
     t = F.lit(run_time).cast("timestamp") if run_time is not None else F.col("run_started_at")
     return docs.withColumn("run_time", t)
 
@@ -199,7 +204,7 @@ def written_row_violations(batch: MergedBatch) -> int:
 
 
 def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids: Sequence[int],
-               run_time=None, docs: DataFrame | None = None) -> dict[int, bool]:
+               run_time=None, docs: DataFrame | None = None, days: Sequence | None = None) -> dict[int, bool]:
     """Loads the given runs onto the warehouse in one publish; returns run -> published.
 
     The runs' documents are decoded once (``docs`` may pass them already
@@ -207,7 +212,7 @@ def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids:
     are recorded in the manifest, so a replay can resume after them.
     """
     if docs is None:
-        docs = checkpointed(batch_documents(movie_docs, run_ids, run_time))
+        docs = checkpointed(batch_documents(movie_docs, run_ids, run_time, days))
     flags = {int(r["run_id"]): bool(r["publishable"])
              for r in publishable_runs(docs, pages, run_ids).collect()}
     for r in run_ids:
@@ -235,10 +240,13 @@ def dimension_from_history(movie_docs: DataFrame, pages: DataFrame, dim: str) ->
     return M.first_dimension_rows(elements.filter(F.col("dim") == dim))
 
 
-def load_movies(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_id: int, run_time) -> DataFrame:
-    """Loads one landed run and reports its batch counts and whether it published."""
+def load_movies(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_id: int, run_time,
+                days: Sequence | None = None) -> DataFrame:
+    """Loads one landed run and reports its batch counts and whether it published.
+
+    ``days``, the run's snapshot days when known, lets the scan skip other days."""
     spark = movie_docs.sparkSession
-    docs = checkpointed(batch_documents(movie_docs, [run_id], run_time))
+    docs = checkpointed(batch_documents(movie_docs, [run_id], run_time, days))
     counts = batch_counts(docs, spark.createDataFrame([(int(run_id),)], "run_id bigint")).collect()[0]
     published = apply_runs(wh, movie_docs, pages, [run_id], run_time, docs=docs)[int(run_id)]
     return spark.createDataFrame([tuple(counts) + (published,)],
@@ -285,12 +293,12 @@ def replay_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame,
 
 
 def full_refresh(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, lookup: DataFrame,
-                 run_id: int, run_time) -> DataFrame:
+                 run_id: int, run_time, days: Sequence | None = None) -> DataFrame:
     """The movie load, then the continent enrichment only if the load published.
 
     A failed enrichment leaves the published movie load in place."""
     spark = movie_docs.sparkSession
-    loaded = load_movies(wh, movie_docs, pages, run_id, run_time).collect()[0]
+    loaded = load_movies(wh, movie_docs, pages, run_id, run_time, days).collect()[0]
     updated = skipped = None
     if loaded["published"]:
         try:
