@@ -40,7 +40,7 @@ SIMILARITY = 0.75
 SKETCH = 32
 MIN_OVERLAP = 0.4
 SHORT = 64
-BLOCK = 256
+BLOCK = 768
 # Odd multipliers that give each place in a shingle its own share of the hash.
 PLACES = np.random.default_rng(5).integers(1, 2**63, 16, np.uint64) * np.uint64(2) + np.uint64(1)
 
