@@ -56,8 +56,6 @@ DOCUMENT_FIELDS = [
     T.StructField("production_countries", T.ArrayType(COUNTRY_ELEMENT)),
     T.StructField("spoken_languages", T.ArrayType(LANGUAGE_ELEMENT)),
 ]
-CORRUPT_FIELD = "_corrupt_body"
-DOCUMENT_SCHEMA = T.StructType(DOCUMENT_FIELDS + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 LISTING_ITEM = T.StructType([
     T.StructField("id", T.LongType()),

@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +120,8 @@ def fetch_requests(requests: DataFrame, transport_factory: Callable[[], Transpor
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        rng = random.Random(seed)
+        # Each task draws its own waits, so tasks do not retry in step.
+        rng = random.Random(f"{seed}-{TaskContext.get().partitionId()}")
         for pdf in batches:
             rows = []
             for row in pdf.to_dict("records"):

@@ -2,16 +2,19 @@
 
 ``movie_docs`` holds one row per delivery of one request attempt.  A delivery
 can arrive twice (same ``fetch_id``); every job here counts it once.  Bodies
-are decoded on the JVM with ``from_json`` and a corrupt-record column, so an
-undecodable or wrongly typed body is flagged, not fatal.
+are parsed once, on the JVM, into a variant that keeps each value's JSON type, so
+an undecodable or wrongly typed body is flagged, not fatal.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelhouse.schemas import CORRUPT_FIELD, DOCUMENT_FIELDS, DOCUMENT_SCHEMA, MOVIE_DOCS_COLUMNS
+from reelhouse.schemas import DOCUMENT_FIELDS, MOVIE_DOCS_COLUMNS
 
 # Columns of a decoded document, as the decoded table lists them.
 DOCUMENT_COLUMNS = ["doc_id"] + [f.name for f in DOCUMENT_FIELDS[1:]]
@@ -29,6 +32,28 @@ def dedup_deliveries(movie_docs: DataFrame, columns: list[str] | None = None) ->
     return movie_docs.select(*cols).dropDuplicates(["fetch_id"])
 
 
+def _json_types(kind: T.DataType) -> str:
+    """A pattern for the JSON types that a field of this type may have; NULL always may."""
+    if isinstance(kind, T.ArrayType):
+        return r"VOID|ARRAY<(VOID|OBJECT<.*>)>"
+    if isinstance(kind, T.DecimalType):
+        return r"VOID|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s?\d+\)"
+    return f"VOID|{ {'string': 'STRING', 'boolean': 'BOOLEAN'}.get(kind.simpleString(), 'BIGINT') }"
+
+
+def _well_typed(document: Column) -> Column:
+    """Whether every field that is read has its JSON type in a parsed document."""
+    checks = []
+    for field in DOCUMENT_FIELDS:
+        found = F.schema_of_variant(F.try_variant_get(document, f"$[0].{field.name}", "variant"))
+        checks.append(F.coalesce(found.rlike(f"^({_json_types(field.dataType)})$"), F.lit(True)))
+        if isinstance(field.dataType, T.ArrayType):
+            for part in field.dataType.elementType:
+                wrong = rf"[<\s]{part.name}: (?!{_json_types(part.dataType)})"
+                checks.append(~F.coalesce(found.rlike(wrong), F.lit(False)))
+    return reduce(lambda a, b: a & b, checks)
+
+
 def decode_bodies(deliveries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decodes the bodies of status-200 deliveries into typed documents.
 
@@ -39,15 +64,19 @@ def decode_bodies(deliveries: DataFrame, keep: list[str] | None = None) -> DataF
     deliveries are not removed here.
     """
     keep = list(keep or ["fetch_id", "run_id", "requested_id"])
-    parsed = F.from_json(F.col("body"), DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
-                                                         "mode": "PERMISSIVE"})
+    # Within brackets, text after the object makes the body invalid or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
     ok = deliveries.filter(F.col("http_status") == 200).select(*keep, parsed.alias("_doc"))
-    corrupt = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT_FIELD}").isNotNull()
+    doc = F.col("_doc")
+    shape = F.schema_of_variant(F.try_variant_get(doc, "$[0]", "variant"))
+    valid = (F.coalesce(shape.startswith("OBJECT"), F.lit(False))
+             & F.try_variant_get(doc, "$[1]", "variant").isNull() & _well_typed(doc))
     fields = [
-        F.when(~F.col("_corrupt"), F.col(f"_doc.{f.name}")).alias("doc_id" if f.name == "id" else f.name)
+        F.when(F.col("_valid"), F.try_variant_get(doc, f"$[0].{f.name}", f.dataType.simpleString()))
+        .alias("doc_id" if f.name == "id" else f.name)
         for f in DOCUMENT_FIELDS
     ]
-    return ok.withColumn("_corrupt", corrupt).select(*keep, *fields, F.col("_corrupt").alias("corrupt"))
+    return ok.withColumn("_valid", valid).select(*keep, *fields, (~F.col("_valid")).alias("corrupt"))
 
 
 def parse_documents(movie_docs: DataFrame) -> DataFrame:
