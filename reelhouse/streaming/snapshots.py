@@ -11,62 +11,57 @@ checkpoint folder, so a restarted query resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.schemas import CORRUPT_FIELD, DOCUMENT_SCHEMA, MOVIE_DOCS_COLUMNS
+from reelhouse.schemas import MOVIE_DOCS_COLUMNS
 from reelhouse.session import scratch_path
+from reelhouse.sources.landed import documents
 
 
-def _stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
     """A stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def _static(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", file_glob).parquet(folder)
 
 
-def _run_to_changelog(agg: DataFrame, log: str, checkpoint: str) -> None:
+def _run_to_changelog(stream: DataFrame, reduce_rows: Callable[[DataFrame], DataFrame], log: str, checkpoint: str) -> None:
+    """Reduces each micro-batch by itself and appends the result to a change log.
+
+    The streams keep no state between batches: the log's readers merge its rows in the
+    same way.  So a row counts however late it comes, and a batch that is run again
+    after a stop changes nothing.
+    """
     def append(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(log)
+        reduce_rows(batch).withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(log)
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(append)
+    q = (stream.writeStream.foreachBatch(append)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def snapshot_updates(docs_stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Streaming aggregate: the newest valid document per (snapshot day, body id).
+def newest_documents(deliveries: DataFrame) -> DataFrame:
+    """The newest usable document per snapshot day and body id, as one struct ``w``."""
+    docs = documents(deliveries, ["fetch_id", "snapshot_date", "fetched_at"])
+    return (docs.groupBy("snapshot_date", "doc_id")
+            .agg(F.max(F.struct("fetched_at", "fetch_id", "popularity", "vote_average", "vote_count")).alias("w"))
+            .where(F.col("doc_id").isNotNull()))
 
-    Valid documents are status-200 bodies that decode to a correctly typed
-    JSON object with an id.  The watermark on the snapshot day bounds the
-    state: a day's keys are dropped from state once the stream has moved
-    ``lateness`` past it, which is far beyond how late a delivery lands.
-    """
-    parsed = F.from_json("body", DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    d = (docs_stream.filter(F.col("http_status") == 200)
-         .select("fetch_id", "snapshot_date", "fetched_at", parsed.alias("doc"))
-         .filter(F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_FIELD}").isNull() & F.col("doc.id").isNotNull())
-         .select(F.col("snapshot_date").cast("timestamp").alias("day"), F.col("doc.id").alias("movie_id"),
-                 "fetched_at", "fetch_id", "doc.popularity", "doc.vote_average", "doc.vote_count"))
-    return (d.withWatermark("day", lateness).groupBy("day", "movie_id")
-            .agg(F.max(F.struct("fetched_at", "fetch_id", "popularity", "vote_average", "vote_count"))
-                 .alias("w")))
-
-
-def stream_snapshot_load(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         lateness: str = "30 days") -> DataFrame:
+
+def stream_snapshot_load(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
     """Streams landed detail responses and returns one current snapshot row per
     (date_id, movie_id): the valid document with the greatest (fetched_at, fetch_id)."""
     schema = _static(spark, folder, file_glob).select(*MOVIE_DOCS_COLUMNS).schema
     root = scratch_path(spark, "stream-snapshot-load")
-    agg = snapshot_updates(_stream(spark, folder, file_glob, schema), lateness)
-    _run_to_changelog(agg, f"{root}/changes", f"{root}/checkpoint")
+    _run_to_changelog(_stream(spark, folder, file_glob, schema), newest_documents, f"{root}/changes", f"{root}/checkpoint")
     changes = spark.read.parquet(f"{root}/changes")
-    current = changes.groupBy("day", "movie_id").agg(F.max("w").alias("w"))
-    return current.select(F.col("day").cast("date").alias("date_id"), "movie_id",
+    current = changes.groupBy("snapshot_date", "doc_id").agg(F.max("w").alias("w"))
+    return current.select(F.col("snapshot_date").alias("date_id"), F.col("doc_id").alias("movie_id"),
                           F.col("w.popularity").alias("popularity"), F.col("w.vote_average").alias("vote_average"),
                           F.col("w.vote_count").alias("vote_count"))
 
@@ -79,9 +74,12 @@ def stream_movie_latest(spark: SparkSession, folder: str, dim_movie: DataFrame,
     root = scratch_path(spark, "stream-movie-latest")
     facts = _stream(spark, folder, file_glob, schema)
     movies = dim_movie.select("movie_id", "title", "release_date")
-    agg = (facts.filter(F.col("movie_id").isNotNull()).groupBy("movie_id")
-           .agg(F.max(F.struct("date_id", "inserted_at", "popularity", "vote_average", "vote_count")).alias("n")))
-    _run_to_changelog(agg, f"{root}/changes", f"{root}/checkpoint")
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return (rows.filter(F.col("movie_id").isNotNull()).groupBy("movie_id")
+                .agg(F.max(F.struct("date_id", "inserted_at", "popularity", "vote_average", "vote_count")).alias("n")))
+
+    _run_to_changelog(facts, newest, f"{root}/changes", f"{root}/checkpoint")
     changes = spark.read.parquet(f"{root}/changes")
     current = changes.groupBy("movie_id").agg(F.max("n").alias("n"))
     return current.join(movies, "movie_id", "inner").select(
@@ -96,13 +94,16 @@ def stream_discovered_ids(spark: SparkSession, folder: str, file_glob: str = "*.
     schema = _static(spark, folder, file_glob).schema
     root = scratch_path(spark, "stream-discovered-ids")
     pages = _stream(spark, folder, file_glob, schema)
-    items = (pages.filter(F.col("http_status") == 200)
-             .select("run_id", "page", F.posexplode("results").alias("pos", "item"))
-             .filter(F.col("item.id").isNotNull())
-             .select("run_id", "page", "pos", F.col("item.id").alias("movie_id")))
-    agg = items.groupBy("run_id", "movie_id").agg(
-        F.min(F.struct("page", "pos")).alias("first"), F.collect_set("page").alias("page_set"))
-    _run_to_changelog(agg, f"{root}/changes", f"{root}/checkpoint")
+
+    def places(rows: DataFrame) -> DataFrame:
+        items = (rows.filter(F.col("http_status") == 200)
+                 .select("run_id", "page", F.posexplode("results").alias("pos", "item"))
+                 .filter(F.col("item.id").isNotNull())
+                 .select("run_id", "page", "pos", F.col("item.id").alias("movie_id")))
+        return items.groupBy("run_id", "movie_id").agg(
+            F.min(F.struct("page", "pos")).alias("first"), F.collect_set("page").alias("page_set"))
+
+    _run_to_changelog(pages, places, f"{root}/changes", f"{root}/checkpoint")
     changes = spark.read.parquet(f"{root}/changes")
     current = changes.groupBy("run_id", "movie_id").agg(
         F.min("first").alias("first"), F.array_distinct(F.flatten(F.collect_list("page_set"))).alias("pages"))

@@ -40,6 +40,13 @@ def test_snapshot_stream_keeps_newest_fetch_per_day_and_movie(spark):
     assert got == {(D1, 7): Decimal("2.000000"), (D1, 8): Decimal("5.000000"), (D2, 7): Decimal("9.000000")}
 
 
+def test_rows_for_a_day_months_back_count(spark):
+    old = dt.date(2023, 10, 1)
+    files = [[_doc(1, D2, 7, 10, 1.0)], [_doc(2, old, 7, 10, 2.0)], [_doc(3, old, 8, 10, 3.0)]]
+    rows = S.stream_snapshot_load(spark, _land_files(spark, files, DOC_COLUMNS), "*.parquet").collect()
+    assert {(r.date_id, r.movie_id) for r in rows} == {(D2, 7), (old, 7), (old, 8)}
+
+
 def test_latest_stream_ignores_backfilled_older_days(spark):
     ts = dt.datetime(2024, 3, 3)
     fact_newer = [(D2, 1, Decimal(3), Decimal(7), 30, ts), (D1, 2, Decimal(4), Decimal(6), 40, ts)]
