@@ -91,7 +91,7 @@ def date_parts(c: Column | str) -> list[Column]:
 def two_decimals(c: Column | str) -> Column:
     """A double as text with exactly two decimals, rounded half to even from its binary value."""
     c = _col(c)
-    return F.when(c.isNotNull(), F.format_number(c, 2))
+    return F.translate(F.format_number(c, 2), ",", "")
 
 
 def spaced_thousands(c: Column | str) -> Column:

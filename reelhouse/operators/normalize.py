@@ -9,7 +9,7 @@ rows for a missing, NULL or empty array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.scalars import (
@@ -110,20 +110,25 @@ LINK_TABLES = {
 def dimension_elements(docs: DataFrame, keep: list[str]) -> DataFrame:
     """All array elements of the four dimensions in one frame.
 
-    Columns: ``keep``, dim, key (id as text or the code as given), pos, name,
-    origin_country (companies only), and the typed key columns.
+    Columns: ``keep``, dim, key (id as text or the code as given), pos, name and
+    origin_country (companies only).
     """
-    parts = []
-    for dim, (explode, key) in DIMENSIONS.items():
-        e = explode(docs, keep)
-        origin = F.col("origin_country") if dim == "company" else F.lit(None).cast("string")
-        parts.append(e.select(
-            *keep, F.lit(dim).alias("dim"), F.col(key).cast("string").alias("key"), "pos",
-            F.col("name"), origin.alias("origin_country")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    none = F.array().cast("array<struct<dim:string,key:string,pos:int,name:string,origin_country:string>>")
+
+    def elements(array: str, dim: str, key: str) -> Column:
+        def row(e: Column, pos: Column) -> Column:
+            name = first_non_empty(e["english_name"], e["name"]) if dim == "language" else e["name"]
+            origin = e["origin_country"] if dim == "company" else F.lit(None).cast("string")
+            return F.struct(F.lit(dim).alias("dim"), e[key].cast("string").alias("key"), pos.cast("int").alias("pos"),
+                            name.alias("name"), origin.alias("origin_country"))
+
+        return F.coalesce(F.transform(array, row), none)
+
+    # One array of all elements, so a document is read and exploded once.
+    every = F.concat(elements("genres", "genre", "id"), elements("production_companies", "company", "id"),
+                     elements("production_countries", "country", "iso_3166_1"),
+                     elements("spoken_languages", "language", "iso_639_1"))
+    return docs.select(*keep, F.explode(every).alias("_e")).select(*keep, "_e.*")
 
 
 def dedup_first(batch: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def dedup_first(batch: DataFrame) -> DataFrame:
 
 def bridge_pairs(docs: DataFrame, dim: str, keep: list[str] | None = None) -> DataFrame:
     """Distinct (``keep``, movie_id, key) links of one dimension; NULL ids and codes give nothing."""
-    keep = list(keep or ["run_id"])
+    keep = ["run_id"] if keep is None else list(keep)
     explode, key = DIMENSIONS[dim]
     e = explode(docs, keep + ["doc_id"])
     return (e.filter(F.col("doc_id").isNotNull() & F.col(key).isNotNull())

@@ -12,6 +12,8 @@ checkpoint folder; the input folder is only read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,14 +238,12 @@ def insert_ignore(spark: SparkSession, folder: str, run_id: int | None = None) -
 def load_daily_snapshot(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
     """The rows of the run's snapshot day after the merge; the day is rewritten in place
     of the stored one and read back."""
-    run_id, run_time, docs = _run_docs(spark, folder, run_id, run_time)
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
+    docs = J.batch_documents(table(spark, folder, "movie_docs"), [run_id], run_time, days)
     wh = _fresh_warehouse(spark, folder)
-    days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
     day_rows = M.load_daily_snapshot(wh.fact_for_days(days), N.project_fact(docs, J.ORDER_KEEP))
     wh.publish(fact_days=day_rows)
-    day = docs.select("snapshot_date").distinct()
-    return wh.table("fact_movie_daily").join(day.withColumnRenamed("snapshot_date", "date_id"), "date_id",
-                                             "left_semi")
+    return wh.fact_for_days(days)
 
 
 def _upsert_dimension(spark, folder, run_id, dim, name, key, key_type, columns):
@@ -292,16 +292,12 @@ def cascade_delete(spark: SparkSession, folder: str, movie_ids: DataFrame | None
     # Deletes touch every snapshot day, so the fact is rewritten whole, in the
     # same publish as the other reduced tables.
     wh.publish(replace={n: df for n, df in after.items() if "movie_id" in df.columns})
-    counts = []
-    for n in names:
-        counts.append(before[n].select(F.lit(n).alias("table_name"), F.lit(True).alias("_before")))
-        counts.append(wh.table(n).select(F.lit(n).alias("table_name"), F.lit(False).alias("_before")))
-    rows = counts[0]
-    for c in counts[1:]:
-        rows = rows.unionByName(c)
-    return rows.groupBy("table_name").agg(
-        F.count_if(F.col("_before")).cast("bigint").alias("rows_before"),
-        F.count_if(~F.col("_before")).cast("bigint").alias("rows_after"))
+    # Each table is counted by itself, so an empty one has its row too.
+    rows = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("table_name"), F.lit(old).alias("_before"), "n")
+        for n in names for old, df in ((True, before[n]), (False, wh.table(n)))])
+    return rows.groupBy("table_name").agg(F.max(F.when(F.col("_before"), F.col("n"))).alias("rows_before"),
+                                          F.max(F.when(~F.col("_before"), F.col("n"))).alias("rows_after"))
 
 
 # -- checks --------------------------------------------------------------------------
@@ -497,7 +493,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     W.init_warehouse(spark, wh.root, snapshot_dir=folder)
     W.register_views(spark, wh.tables())
     return spark.createDataFrame(
-        W.table_columns(),
+        W.table_columns(wh.tables()),
         "table_name string, column_name string, data_type string, key_position int, required boolean")
 
 
@@ -520,7 +516,7 @@ def full_refresh(spark: SparkSession, folder: str, run_id: int | None = None, ru
     checkpoint_root(spark)
     wh = _fresh_warehouse(spark, folder)
     return J.full_refresh(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"),
-                          read_lookup_table(spark, f"{folder.rstrip('/')}/continent_lookup.parquet"),
+                          lambda: read_lookup_table(spark, f"{folder.rstrip('/')}/continent_lookup.parquet"),
                           run_id, run_time, days)
 
 

@@ -11,7 +11,7 @@ the earliest insert time of a key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -181,7 +181,7 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
         key = N.DIMENSIONS[dim][1]
         pairs = N.bridge_pairs(docs, dim, keep=[])
         stored = tables[table].select("movie_id", key).join(batch_movies, "movie_id", "left_semi")
-        append[table] = pairs.select("movie_id", key).join(stored, ["movie_id", key], "left_anti")
+        append[table] = pairs.select("movie_id", key).distinct().join(stored, ["movie_id", key], "left_anti")
     fact_rows = N.project_fact(docs, ORDER_KEEP)
     if fact_of_days is not None:
         days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
@@ -292,19 +292,17 @@ def replay_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame,
     return wh.table(FACT)
 
 
-def full_refresh(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, lookup: DataFrame,
+def full_refresh(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, lookup: Callable[[], DataFrame],
                  run_id: int, run_time, days: Sequence | None = None) -> DataFrame:
     """The movie load, then the continent enrichment only if the load published.
 
-    A failed enrichment leaves the published movie load in place."""
+    ``lookup`` opens the continent lookup, after the load.  If that or the
+    enrichment fails, the error is raised and the published load stays."""
     spark = movie_docs.sparkSession
     loaded = load_movies(wh, movie_docs, pages, run_id, run_time, days).collect()[0]
     updated = skipped = None
     if loaded["published"]:
-        try:
-            s = load_continents(wh, lookup).collect()[0]
-            updated, skipped = int(s["updated"]), int(s["skipped"])
-        except Exception:
-            updated = skipped = None
+        s = load_continents(wh, lookup()).collect()[0]
+        updated, skipped = int(s["updated"]), int(s["skipped"])
     return spark.createDataFrame([(int(run_id), bool(loaded["published"]), updated, skipped)],
                                  "run_id bigint, published boolean, updated bigint, skipped bigint")

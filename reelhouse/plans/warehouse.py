@@ -206,9 +206,10 @@ class Warehouse:
         spec = WAREHOUSE_TABLES[FACT]
         rows = df.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
         # One sub-folder per day (the rows keep their date_id), so the
-        # manifest can repoint single days.
+        # manifest can repoint single days.  Rebalancing lets adaptive execution
+        # spread a large day over several tasks.
         (rows.withColumn("day", F.date_format("date_id", "yyyy-MM-dd"))
-         .repartition("day").write.partitionBy("day").parquet(path))
+         .hint("rebalance", "day").write.partitionBy("day").parquet(path))
         fs, p = _fs(self.spark, path)
         days = {}
         for status in fs.listStatus(p):
@@ -245,8 +246,9 @@ def init_warehouse(spark: SparkSession, root: str, snapshot_dir: str | None = No
     for name, spec in WAREHOUSE_TABLES.items():
         if name in m.paths:
             continue
-        if snapshot_dir and name in STORED_TABLES:
-            m.paths[name] = [f"{snapshot_dir.rstrip('/')}/{name}.parquet"]
+        stored = f"{(snapshot_dir or '').rstrip('/')}/{name}.parquet"
+        if snapshot_dir and name in STORED_TABLES and _exists(spark, stored):
+            m.paths[name] = [stored]
         else:
             # An absent table starts empty: it has its schema and no files yet.
             m.paths[name] = []
@@ -254,11 +256,11 @@ def init_warehouse(spark: SparkSession, root: str, snapshot_dir: str | None = No
     return wh
 
 
-def table_columns() -> list[tuple[str, str, str, int | None, bool]]:
-    """(table_name, column_name, data_type, key_position, required) for every warehouse column."""
+def table_columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str, int | None, bool]]:
+    """(table_name, column_name, data_type, key_position, required) for every column of the tables."""
     rows = []
     for name, spec in WAREHOUSE_TABLES.items():
-        for f in spec.schema.fields:
+        for f in tables[name].schema.fields:
             pos = spec.key.index(f.name) + 1 if f.name in spec.key else None
             rows.append((name, f.name, f.dataType.simpleString(), pos, f.name in spec.required))
     return rows
