@@ -30,7 +30,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Samples the documents so that languages have the wanted shares of all tokens."""
-    return mixing.mix(docs, queries.language_examples(spark, folder), queries.LANGUAGE_WEIGHTS)
+    return mixing.mix(docs, queries.language_examples(spark, docs, folder), queries.LANGUAGE_WEIGHTS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,12 +36,14 @@ def tokens(text: str = "text") -> Column:
 def domain_shares(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[DataFrame, list[str]]:
     """(doc_id, n_tokens, shares) per document row, and the domains' names in the order of ``shares``.
 
-    ``labelled`` has text and domain.  The classifier is trained on up to
-    ``max_labelled`` of its rows, chosen by a hash of the text.
+    ``labelled`` has doc_id and domain for some of the documents.  The classifier is
+    trained on up to ``max_labelled`` of them, chosen by a hash of the id; only the
+    ids chosen are joined to the texts, so those are not shuffled.
     """
-    sample = (labelled.where("domain is not null and text is not null").select("domain", "text")
-              .orderBy(F.xxhash64("text"), "domain").limit(max_labelled).select("domain", tokens().alias("tokens")))
-    sample = written(sample, "labelled")
+    chosen = (labelled.where("domain is not null").select(F.col("doc_id").alias("id"), "domain")
+              .orderBy(F.xxhash64("id"), "id", "domain").limit(max_labelled))
+    sample = written(docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+                     .select("domain", tokens().alias("tokens")), "labelled")
     names = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc")
     hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=FEATURES)
     scaled = Normalizer(inputCol="counts", outputCol="features")

@@ -43,13 +43,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def plan_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language share and sampling rate for the wanted language weights."""
     docs = table(spark, folder, "documents")
-    return mixing.mixing_plan(docs, language_examples(spark, folder), LANGUAGE_WEIGHTS)
+    return mixing.mixing_plan(docs, language_examples(spark, docs, folder), LANGUAGE_WEIGHTS)
 
 
-def language_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts of labelled documents of good quality, with their language as the domain."""
+def language_examples(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, domain): those of the documents that are labelled as good, with their language as the domain."""
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return table(spark, folder, "documents").join(good, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(good, "doc_id", "left_semi")
 
 
 def plan_shards(spark: SparkSession, folder: str) -> DataFrame:
