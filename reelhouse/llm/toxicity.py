@@ -15,6 +15,7 @@ order of the score they could reach, until no unread one can matter.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -214,18 +216,17 @@ def score_documents(docs: DataFrame, labelled: DataFrame, settings: Settings = S
     for row in seen:
         idf[row.found] = 1 + np.log((1 + total) / (1 + row["count"]))
     rows = known.join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).collect() if vocabulary else []
-    index = docs.sparkSession.sparkContext.broadcast(ExampleIndex.of(
-        vocabulary, idf, settings, [(r.doc_id, dict(zip(r.found, r.counts)), r.n_words, r.toxic) for r in rows]))
+    made = ExampleIndex.of(vocabulary, idf, settings, [(r.doc_id, dict(zip(r.found, r.counts)), r.n_words, r.toxic) for r in rows])
+    # Pickled with its class, as executors need not have this package.
+    sent = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(made))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wordless: dict[int, tuple[float, list[int]]] = {}
+        index = pickle.loads(sent.value)
+        wordless = index.score({}, 0)  # without features only the background is left, and all such vectors are equal
         for batch in batches:
             found = []
             for at, counts, n_words in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
-                if at:
-                    found.append(index.value.score(dict(zip(at, counts)), n_words))
-                else:  # without features only the background is left, and all such vectors are equal
-                    found.append(wordless.get(0) or wordless.setdefault(0, index.value.score({}, 0)))
+                found.append(index.score(dict(zip(at, counts)), n_words) if at else wordless)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x for x, _ in found], pa.float64()),
                  pa.array([int(x >= 0.5) for x, _ in found], pa.int32()),
