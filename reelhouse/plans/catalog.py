@@ -22,6 +22,7 @@ from reelhouse.operators import dates as D
 from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators import quality as Q
+from reelhouse.plans import history as H
 from reelhouse.plans import jobs as J
 from reelhouse.plans import reports as R
 from reelhouse.plans import warehouse as W
@@ -484,6 +485,36 @@ def refresh_movie_latest(spark: SparkSession, folder: str, run_id: int | None =
     return spark.read.parquet(out)
 
 
+# -- history -------------------------------------------------------------------------
+
+def genre_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return H.genre_trend(table(spark, folder, "fact_movie_daily"), table(spark, folder, "dim_movie"),
+                         table(spark, folder, "bridge_movie_genre"), table(spark, folder, "dim_genre"))
+
+
+def kpi_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.kpi_history(table(spark, folder, "fact_movie_daily"), table(spark, folder, "dim_movie"))
+
+
+def movie_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.movie_history(table(spark, folder, "fact_movie_daily"), table(spark, folder, "dim_movie"))
+
+
+def run_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return H.run_latency(table(spark, folder, "movie_docs"))
+
+
+def movie_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The version history of every landed movie, written as a table and read back."""
+    out = scratch_path(spark, "movie-versions")
+    H.movie_versions(L.documents(table(spark, folder, "movie_docs"), ["fetch_id", "fetched_at"])).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def company_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return H.company_returns(L.documents(table(spark, folder, "movie_docs"), ["fetch_id", "fetched_at"]))
+
+
 # -- end-to-end jobs -----------------------------------------------------------------
 
 def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:

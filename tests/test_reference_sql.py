@@ -6,10 +6,10 @@ import pytest
 import oracle
 from reelhouse.functions import scalars_sql
 from reelhouse.operators import merge_sql, quality_sql
-from reelhouse.plans import catalog, jobs_sql, reports_sql
+from reelhouse.plans import catalog, history_sql, jobs_sql, reports_sql
 from reelhouse.sources import landed_sql, listing_sql
 
-MODULES = (landed_sql, listing_sql, reports_sql, quality_sql, merge_sql, jobs_sql, scalars_sql)
+MODULES = (landed_sql, listing_sql, reports_sql, quality_sql, merge_sql, jobs_sql, history_sql, scalars_sql)
 # Jobs that replay every landed run; they are checked on the small tables only.
 SLOW = {"build_dim_company", "build_dim_language", "replay_runs", "full_refresh", "load_movies"}
 
