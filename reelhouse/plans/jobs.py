@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from reelhouse.functions.scalars import first_non_empty, is_bad_iso_date
 from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators.dates import extend_dim_date
+from reelhouse.operators.quality import orphans
 from reelhouse.plans.warehouse import FACT, Warehouse
+from reelhouse.schemas import WAREHOUSE_TABLES
 from reelhouse.sources.landed import decode_bodies, documents, request_outcomes
 from reelhouse.sources.listing import run_aborts
 
@@ -192,15 +195,36 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
     return MergedBatch(replace, append, day_rows, src, firsts)
 
 
-def written_row_violations(batch: MergedBatch) -> int:
-    """Required-column breaks among the rows a batch writes: movies without a title and
-    first-seen genres or companies without a name.  Keys are unique by construction,
-    and every link's movie and dimension key is written by the same batch."""
-    movies = batch.movie_source.agg(F.count_if(F.col("title").isNull()).alias("n"))
-    names = batch.firsts.agg(F.count_if(F.col("dim").isin("genre", "company") & F.col("name").isNull())
-                             .alias("n"))
-    row = movies.unionByName(names).agg(F.sum("n").alias("n")).collect()[0]
-    return int(row["n"] or 0)
+def row_violations(batch: MergedBatch, written: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, problem) for the rows of a batch that break a key, a required column or a reference.
+
+    ``written`` holds the written rows per table and ``tables`` the tables as they
+    would be published.  Of tables and days written whole, only the batch's own
+    keys are checked, so older faults do not stop a load.
+    """
+    movies = batch.movie_source.select("movie_id").distinct()
+    own = {"dim_movie": movies, FACT: movies}
+    for dim, (_, key) in N.DIMENSIONS.items():
+        own[f"dim_{dim}"] = batch.firsts.filter(F.col("dim") == dim).select(F.col("key").alias(key)).distinct()
+    parts = []
+    for name, rows in written.items():
+        spec = WAREHOUSE_TABLES[name]
+        if name in own:
+            rows = rows.join(own[name], own[name].columns[0], "left_semi")
+        gap = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
+        keys = rows.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"), F.max(gap).alias("gap"))
+        parts.append(keys.filter("n > 1 OR gap").select(
+            F.lit(name).alias("table_name"), F.when(F.col("gap"), "required").otherwise("key").alias("problem")))
+        for ref in spec.foreign_keys:
+            parts.append(orphans(rows, ref.column, tables[ref.parent], ref.parent_column)
+                         .select(F.lit(name).alias("table_name"), F.lit(ref.column).alias("problem")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_checked(wh: Warehouse, batch: MergedBatch, runs: Sequence[int]) -> bool:
+    """Writes the batch's tables and publishes them only if the written rows pass every check."""
+    return wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, runs=list(runs),
+                      check=lambda written, tables: row_violations(batch, written, tables).isEmpty()) is not None
 
 
 def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids: Sequence[int],
@@ -222,12 +246,9 @@ def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids:
         wh.publish(runs=list(run_ids))
         return flags
     batch = merge_batch(wh.tables(), docs.filter(run_filter(good)), wh.fact_for_days)
-    if written_row_violations(batch):
-        for r in good:
-            flags[int(r)] = False
+    if not publish_checked(wh, batch, run_ids):
+        flags.update({int(r): False for r in good})
         wh.publish(runs=list(run_ids))
-        return flags
-    wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, runs=list(run_ids))
     return flags
 
 

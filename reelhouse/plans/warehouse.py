@@ -24,7 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,16 +112,17 @@ class Warehouse:
         return self.manifest.version > 0
 
     # -- reading ----------------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, manifest: Manifest | None = None) -> DataFrame:
         spec = WAREHOUSE_TABLES[name]
-        paths = self.manifest.paths.get(name, [])
+        manifest = manifest or self.manifest
+        paths = manifest.paths.get(name, [])
         reader = self.spark.read.schema(spec.schema)
         base = reader.parquet(*paths) if paths else self.spark.createDataFrame([], spec.schema)
-        if name != FACT or not self.manifest.fact_days:
+        if name != FACT or not manifest.fact_days:
             return base
-        days = [F.lit(d).cast("date") for d in sorted(self.manifest.fact_days)]
+        days = [F.lit(d).cast("date") for d in sorted(manifest.fact_days)]
         kept = base.filter(F.col("date_id").isNull() | ~F.col("date_id").isin(*days))
-        replaced = reader.parquet(*sorted(set(self.manifest.fact_days.values())))
+        replaced = reader.parquet(*sorted(set(manifest.fact_days.values())))
         return kept.unionByName(replaced)
 
     def fact_for_days(self, days) -> DataFrame:
@@ -166,14 +167,17 @@ class Warehouse:
         append: Mapping[str, DataFrame] | None = None,
         fact_days: DataFrame | None = None,
         runs: list[int] | None = None,
-    ) -> Manifest:
+        check: Callable[[dict[str, DataFrame], dict[str, DataFrame]], bool] | None = None,
+    ) -> Manifest | None:
         """Writes new folders and publishes them together in one new manifest.
 
         ``replace`` tables are rewritten whole (the fact too, when a change
         touches every day), ``append`` tables get one more folder, and
         ``fact_days`` holds complete rows of the days it touches.
         ``runs`` are recorded as published.  Nothing is visible until the
-        manifest is in place.
+        manifest is in place.  ``check`` gets the rows written per table and the
+        tables as they would be; if it returns false, nothing is published and
+        the result is None.
         """
         m = Manifest(self.manifest.version + 1, {k: list(v) for k, v in self.manifest.paths.items()},
                      dict(self.manifest.fact_days), list(self.manifest.published_runs))
@@ -196,6 +200,12 @@ class Warehouse:
             else:
                 m.fact_days.update(result)
         m.published_runs.extend(int(r) for r in (runs or []))
+        if check is not None:
+            folders = {name: sorted(result.values()) if kind == "days" else [result] for kind, name, result in written}
+            rows = {name: self.spark.read.schema(WAREHOUSE_TABLES[name].schema).parquet(*paths)
+                    for name, paths in folders.items() if paths}
+            if not check(rows, {name: self.table(name, m) for name in WAREHOUSE_TABLES}):
+                return None
         self._commit(m)
         return m
 

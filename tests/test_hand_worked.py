@@ -354,3 +354,21 @@ def test_a_second_writer_cannot_publish_the_same_version(spark):
     with pytest.raises(RuntimeError):
         other.publish(runs=[2])
     assert Warehouse(spark, wh.root).manifest.published_runs == [1]
+
+
+def test_rows_that_break_a_key_or_reference_publish_nothing(spark):
+    pages = _pages(spark, 1, [1])
+    docs = landed(spark, [{"id": 1, "title": "A", "genres": [{"id": 5, "name": "G"}], "popularity": 1.5}])
+    wh = _fresh(spark)
+    batch = J.merge_batch(wh.tables(), J.batch_documents(docs, [1]))
+    links = batch.append["bridge_movie_genre"]
+    before = wh.manifest
+    for extra in ("1L AS movie_id, 77L AS genre_id", "1L AS movie_id, 5L AS genre_id", "1L AS movie_id, NULL AS genre_id"):
+        batch.append["bridge_movie_genre"] = links.unionByName(spark.sql(f"SELECT {extra}"))
+        assert not J.publish_checked(wh, batch, [1])
+        assert wh.manifest == before and wh.table("dim_movie").count() == 0
+    # A stored table that already holds the movie twice cannot take it again.
+    twice = spark.createDataFrame([(1, "A"), (1, "B"), (2, None), (2, None)], "movie_id bigint, title string")
+    wh.publish(replace={"dim_movie": wh.table("dim_movie").unionByName(twice, allowMissingColumns=True)})
+    assert J.apply_runs(wh, docs, pages, [1]) == {1: False}
+    assert wh.table("fact_movie_daily").count() == 0
