@@ -67,7 +67,7 @@ class Response:
 Transport = Callable[[dict, int], Response]
 
 
-def http_transport(base_url: str, token_env: str = "MOVIE_API_TOKEN", timeout_s: float = 30.0) -> Transport:
+def http_transport(base_url: str, token_env: str = "MOVIE_API_TOKEN", policy: FetchPolicy = FetchPolicy()) -> Transport:
     """GET ``base_url + path`` with the row's ``query`` (JSON object text) and a bearer token."""
     token = os.environ.get(token_env, "")
     headers = {"Authorization": f"Bearer {token}", "Accept": "application/json"}
@@ -79,7 +79,7 @@ def http_transport(base_url: str, token_env: str = "MOVIE_API_TOKEN", timeout_s:
             url = f"{url}?{urllib.parse.urlencode(params)}"
         req = urllib.request.Request(url, headers=headers)
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as r:
+            with urllib.request.urlopen(req, timeout=policy.timeout_s) as r:
                 return Response(r.status, r.read().decode("utf-8"), None)
         except urllib.error.HTTPError as e:
             body = e.read().decode("utf-8", "replace") if e.fp else None
@@ -133,7 +133,7 @@ def fetch_requests(requests: DataFrame, transport_factory: Callable[[], Transpor
                     except Exception as e:
                         resp = Response(None, None, f"{type(e).__name__}: {e}")
                     rows.append({**{k: row[k] for k in keys}, "attempt": attempt,
-                                 "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                                 "fetched_at": dt.datetime.now(dt.timezone.utc),
                                  "http_status": resp.status, "error": resp.error, "body": resp.body})
                     if resp.status == 200:
                         break
@@ -162,9 +162,3 @@ def detail_requests(ids: DataFrame, id_column: str = "movie_id") -> DataFrame:
     return ids.select(F.col(id_column).alias("requested_id"),
                       F.concat(F.lit("/movie/"), F.col(id_column).cast("string")).alias("path"),
                       F.lit("{}").alias("query"))
-
-
-def land(attempts: DataFrame, path: str) -> DataFrame:
-    """Writes fetched attempts to ``path`` once and reads them back, so later steps never refetch."""
-    attempts.write.parquet(path)
-    return attempts.sparkSession.read.parquet(path)
