@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.schemas import MOVIE_COLUMNS
+from reelhouse.schemas import MOVIE_COLUMNS, WAREHOUSE_TABLES
 
 # Order of documents across and within runs: later runs win, and within a run
 # the newest delivery wins.
@@ -64,14 +64,9 @@ def upsert(
     return j.select(*out)
 
 
-def insert_ignore(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Stored rows as they are, plus each distinct source row not already stored.
-
-    Every column is part of the key; stored links are never changed or removed.
-    """
-    cols = target.columns
-    fresh = source.select(*cols).distinct().join(target.select(*cols), cols, "left_anti")
-    return target.unionByName(fresh)
+def unseen_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The distinct incoming rows that are not stored yet; every column is part of the key."""
+    return incoming.distinct().join(stored, incoming.columns, "left_anti")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
@@ -174,12 +169,6 @@ def load_daily_snapshot(fact: DataFrame, fact_rows: DataFrame) -> DataFrame:
     return written.unionByName(kept.select(*written.columns))
 
 
-def merge_fact(fact: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """The whole fact table with the days of ``day_rows`` replaced by them."""
-    days = day_rows.select("date_id").distinct()
-    return fact.join(days, "date_id", "left_anti").unionByName(day_rows.select(*fact.columns))
-
-
 def last_lookup_rows(clean: DataFrame) -> DataFrame:
     """One row per clean code: the continent of its greatest ``line_no``."""
     agg = clean.groupBy("iso_3166_1").agg(F.max(F.struct("line_no", "continent")).alias("_l"))
@@ -204,16 +193,20 @@ def enrichment_summary(dim_country: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def cascade_delete(tables: Mapping[str, DataFrame], movie_ids: DataFrame) -> dict[str, DataFrame]:
-    """Deletes the given movies that ``dim_movie`` holds, with their links and facts.
+def cascade_delete(tables: Mapping[str, DataFrame], keys: DataFrame, parent: str = "dim_movie") -> dict[str, DataFrame]:
+    """Deletes rows of ``parent`` by key, with the links and facts that refer to them.
 
-    ``movie_ids`` has a ``movie_id`` column.  Ids that ``dim_movie`` does not
-    hold delete nothing, not even orphan child rows.  Tables without a
-    ``movie_id`` column are returned unchanged.
+    ``keys`` has the parent's key column.  Keys that ``parent`` does not hold delete
+    nothing, not even orphan child rows.  A day that facts refer to cannot be deleted
+    and raises ValueError.  Other tables are returned unchanged.
     """
-    doomed = (movie_ids.select("movie_id").filter(F.col("movie_id").isNotNull()).distinct()
-              .join(tables["dim_movie"].select("movie_id"), "movie_id", "left_semi"))
-    out = {}
-    for name, df in tables.items():
-        out[name] = df.join(doomed, "movie_id", "left_anti") if "movie_id" in df.columns else df
-    return out
+    key = WAREHOUSE_TABLES[parent].key[0]
+    doomed = (keys.select(key).filter(F.col(key).isNotNull()).distinct()
+              .join(tables[parent].select(key), key, "left_semi"))
+    children = [n for n in tables if any(ref.parent == parent for ref in WAREHOUSE_TABLES[n].foreign_keys)]
+    if parent == "dim_date":
+        used = [n for n in children if not tables[n].join(doomed, key, "left_semi").isEmpty()]
+        if used:
+            raise ValueError(f"{', '.join(used)} still refer to some of the days")
+        children = []
+    return {n: df.join(doomed, key, "left_anti") if n in (parent, *children) else df for n, df in tables.items()}

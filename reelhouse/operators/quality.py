@@ -122,17 +122,6 @@ def check_foreign_key(tables: Mapping[str, DataFrame], anchor, references=REFERE
     return _union_all(parts)
 
 
-def has_data(dim_movie: DataFrame | None) -> DataFrame:
-    """One row: whether ``dim_movie`` holds at least one row (a missing table gives false)."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    if dim_movie is None:
-        return spark.createDataFrame([(False,)], "has_data boolean")
-    return dim_movie.select(F.lit(1).alias("one")).limit(1).agg(
-        (F.count(F.lit(1)) > 0).alias("has_data"))
-
-
 def validate_warehouse(tables: Mapping[str, DataFrame], anchor) -> DataFrame:
     """Per table and check: rows with a NULL required column, surplus rows of duplicated
     keys, and rows with at least one orphan reference.  18 rows, zeros included.

@@ -230,9 +230,7 @@ def insert_ignore(spark: SparkSession, folder: str, run_id: int | None = None) -
     run_id, _, docs = _run_docs(spark, folder, run_id)
     wh = _fresh_warehouse(spark, folder)
     target = wh.table("bridge_movie_genre")
-    pairs = N.bridge_pairs(docs, "genre", keep=[])
-    fresh = pairs.join(target, ["movie_id", "genre_id"], "left_anti")
-    wh.publish(append={"bridge_movie_genre": fresh})
+    wh.publish(append={"bridge_movie_genre": M.unseen_rows(target, N.bridge_pairs(docs, "genre", keep=[]))})
     return wh.table("bridge_movie_genre")
 
 
@@ -433,8 +431,12 @@ def filter_known_continent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_by_continent(spark: SparkSession, folder: str, continent: str | None = None) -> DataFrame:
-    continent = default_continent(spark, folder) if continent is None else continent
-    return R.filter_by_continent(table(spark, folder, "dim_country"), continent)
+    """The countries of one continent, by default of the one with most countries."""
+    countries = table(spark, folder, "dim_country")
+    if continent is None:
+        most = R.filter_known_continent(countries).groupBy("continent").count().orderBy(F.desc("count"), "continent").first()
+        continent = most and most["continent"]
+    return R.filter_by_continent(countries, continent)
 
 
 def query_warehouse(spark: SparkSession, folder: str, sql: str | None = None, args=None) -> DataFrame:
@@ -459,30 +461,23 @@ def dashboard_refresh(spark: SparkSession, folder: str, continent: str | None =
 
 
 def refresh_movie_latest(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
-    """The stored latest table after applying one run, written and read back.
+    """Each movie's newest snapshot after applying one run to a stored table of them.
 
-    The stored latest table is first written from history.  The run's movie
-    and snapshot merges are then published, and only the run's movies are
-    recomputed: a movie's stored row is replaced when the run's day is at
-    least as new as its snapshot day.
+    The stored table is first written from history.  The run's movie and snapshot
+    merges are then published, and the table is refreshed from the run's days alone.
     """
-    from reelhouse.plans.dashboard import refresh_latest
+    from reelhouse.plans.dashboard import refresh_newest
 
-    run_id, run_time, docs = _run_docs(spark, folder, run_id, run_time)
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
+    docs = J.checkpointed(J.batch_documents(table(spark, folder, "movie_docs"), [run_id], run_time, days))
     wh = _fresh_warehouse(spark, folder)
-    stored_path = scratch_path(spark, "movie-latest")
-    R.movie_latest(wh.table("fact_movie_daily"), wh.table("dim_movie")).write.parquet(stored_path)
-    batch = J.merge_batch(wh.tables(), docs, wh.fact_for_days)
-    wh.publish(replace={"dim_movie": batch.replace["dim_movie"]}, fact_days=batch.fact_days)
-    _, _, fresh_docs = _run_docs(spark, folder, run_id, run_time)
-    loaded = fresh_docs.select(F.col("doc_id").alias("movie_id")).filter(F.col("movie_id").isNotNull())
-    days = fresh_docs.select(F.col("snapshot_date").alias("date_id")).distinct()
-    fact_after = wh.table("fact_movie_daily")
-    day_rows = fact_after.join(days, "date_id", "left_semi")
-    out = scratch_path(spark, "movie-latest")
-    refresh_latest(spark.read.parquet(stored_path), day_rows, wh.table("dim_movie"), loaded,
-                   fact_after).write.parquet(out)
-    return spark.read.parquet(out)
+    before, after = scratch_path(spark, "newest-snapshots"), scratch_path(spark, "newest-snapshots")
+    R.newest_snapshots(wh.table("fact_movie_daily")).write.parquet(before)
+    movies = M.movie_source(N.project_movie(docs, J.ORDER_KEEP))
+    wh.publish(replace={"dim_movie": M.upsert_movies(wh.table("dim_movie"), movies)},
+               fact_days=M.load_daily_snapshot(wh.fact_for_days(days), N.project_fact(docs, J.ORDER_KEEP)))
+    refresh_newest(spark.read.parquet(before), wh.fact_for_days(days)).write.parquet(after)
+    return R.with_titles(spark.read.parquet(after), wh.table("dim_movie"))
 
 
 # -- history -------------------------------------------------------------------------

@@ -1,5 +1,5 @@
 """The dashboard: every result in one pass over a shared latest-snapshot base,
-and the incremental refresh of a stored latest table.
+and the incremental refresh of stored newest snapshots.
 """
 
 from __future__ import annotations
@@ -51,40 +51,15 @@ def _section(name: str, df: DataFrame) -> DataFrame:
                      payload.alias("payload"))
 
 
-def refresh_latest(latest: DataFrame, day_rows: DataFrame, dim_movie: DataFrame,
-                   movie_source: DataFrame, fact_after: DataFrame | None = None) -> DataFrame:
-    """Applies one load to a stored latest table without rescanning history.
+def refresh_newest(newest: DataFrame, day_rows: DataFrame) -> DataFrame:
+    """Brings stored newest snapshots up to date after a load, from the loaded days alone.
 
-    ``day_rows`` are the complete rows of the loaded days after the merge,
-    ``dim_movie`` the merged movie dimension and ``movie_source`` the loaded
-    movies.  A loaded movie takes its new day's row when that day is at least
-    as new as its stored snapshot day; other movies keep their row.  Loaded
-    movies that had no latest row yet (new to the dimension) are computed from
-    their own history in ``fact_after`` when given, else from ``day_rows``.
+    ``newest`` is what ``reports.newest_snapshots`` gave before, and ``day_rows`` has all
+    rows of the loaded days after the merge.  A movie takes its row of these days
+    unless its stored snapshot is newer.  Movies that ``dim_movie`` does not know yet
+    are kept too, so one that is added later needs no look at its history.
     """
-    loaded = movie_source.select("movie_id").distinct()
-    movies = dim_movie.select("movie_id", "title", "release_date")
-    fresh_day = R.movie_latest(day_rows.join(loaded, "movie_id", "left_semi"), movies)
-    known = latest.join(loaded, "movie_id", "left_semi")
-    untouched = latest.join(loaded, "movie_id", "left_anti")
-    k = known.alias("k")
-    f = fresh_day.alias("f")
-    both = k.join(f, "movie_id", "full_outer")
-    take_new = F.col("f.snapshot_date").isNotNull() & (
-        F.col("k.snapshot_date").isNull() | (F.col("f.snapshot_date") >= F.col("k.snapshot_date")))
-    cols = ["popularity", "vote_average", "vote_count", "snapshot_date"]
-    merged = both.select(
-        "movie_id",
-        *[F.when(take_new, F.col(f"f.{c}")).otherwise(F.col(f"k.{c}")).alias(c) for c in cols],
-        F.col("k.movie_id").isNull().alias("_new"),
-    )
-    if fact_after is not None:
-        new_ids = merged.filter("_new").select("movie_id")
-        history = R.movie_latest(fact_after.join(new_ids, "movie_id", "left_semi"), movies)
-        merged = merged.filter(~F.col("_new")).drop("_new").unionByName(
-            history.select("movie_id", *cols))
-    else:
-        merged = merged.drop("_new")
-    titled = merged.join(movies, "movie_id", "inner")
-    out_cols = ["movie_id", "title", "release_date", "popularity", "vote_average", "vote_count", "snapshot_date"]
-    return titled.select(*out_cols).unionByName(untouched.select(*out_cols))
+    both = newest.alias("k").join(R.newest_snapshots(day_rows).alias("f"), "movie_id", "full_outer")
+    newer = F.coalesce(F.col("k.snapshot_date") > F.col("f.snapshot_date"), F.col("f.snapshot_date").isNull())
+    return both.select("movie_id", *[F.when(newer, F.col(f"k.{c}")).otherwise(F.col(f"f.{c}")).alias(c)
+                                     for c in (*R.MEASURES, "snapshot_date")])

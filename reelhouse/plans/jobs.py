@@ -184,7 +184,7 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
         key = N.DIMENSIONS[dim][1]
         pairs = N.bridge_pairs(docs, dim, keep=[])
         stored = tables[table].select("movie_id", key).join(batch_movies, "movie_id", "left_semi")
-        append[table] = pairs.select("movie_id", key).distinct().join(stored, ["movie_id", key], "left_anti")
+        append[table] = M.unseen_rows(stored, pairs.select("movie_id", key))
     fact_rows = N.project_fact(docs, ORDER_KEEP)
     if fact_of_days is not None:
         days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]

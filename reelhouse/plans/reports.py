@@ -35,18 +35,26 @@ def rank_order(*tail: Column) -> list[Column]:
     return [F.col(m).desc_nulls_first() for m in MEASURES] + list(tail)
 
 
-def movie_latest(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
-    """Each movie's newest snapshot (greatest date_id, then inserted_at) with title and
-    release date.  Facts of unknown movies and movies without facts are dropped."""
+def newest_snapshots(fact: DataFrame) -> DataFrame:
+    """Each movie's newest snapshot (greatest date_id, then inserted_at), stored in ``dim_movie`` or not."""
     newest = fact.filter(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
         F.max(F.struct("date_id", "inserted_at", *MEASURES)).alias("_n"))
-    latest = newest.select("movie_id", *[F.col(f"_n.{m}").alias(m) for m in MEASURES],
-                           F.col("_n.date_id").alias("snapshot_date"))
+    return newest.select("movie_id", *[F.col(f"_n.{m}").alias(m) for m in MEASURES],
+                         F.col("_n.date_id").alias("snapshot_date"))
+
+
+def with_titles(newest: DataFrame, dim_movie: DataFrame) -> DataFrame:
+    """Newest snapshots with title and release date, without those of unknown movies."""
     movies = dim_movie.select("movie_id", "title", "release_date")
-    return latest.join(movies, "movie_id", "inner").select(
+    return newest.join(movies, "movie_id", "inner").select(
         "movie_id", "title", "release_date", *MEASURES, "snapshot_date")
 
 
+def movie_latest(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
+    """Each known movie's newest snapshot with title and release date."""
+    return with_titles(newest_snapshots(fact), dim_movie)
+
+
 def join_fact_movie(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
     """Every fact row of a known movie with its title and release date."""
     movies = dim_movie.select("movie_id", "title", "release_date")

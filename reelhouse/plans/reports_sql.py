@@ -147,9 +147,9 @@ SELECT * FROM ranked WHERE rank <= 10 ORDER BY continent, rank
 
 FILTER_KNOWN_CONTINENT_SQL = "SELECT * FROM dim_country WHERE coalesce(continent, '') <> ''"
 
-FILTER_BY_CONTINENT_SQL = f"""
-WITH {MOVIE_LATEST_CTE}
-SELECT * FROM dim_country WHERE continent = (SELECT continent FROM top_continent)
+FILTER_BY_CONTINENT_SQL = """
+SELECT * FROM dim_country WHERE continent = (
+  SELECT continent FROM dim_country WHERE continent <> '' GROUP BY continent ORDER BY count(*) DESC, continent LIMIT 1)
 """
 
 FORMAT_KPIS_SQL = f"""

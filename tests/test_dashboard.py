@@ -1,5 +1,5 @@
 """The one-pass dashboard returns the same rows as the individual reports, and the
-incremental latest-table refresh equals recomputing from the merged history."""
+incremental refresh of newest snapshots equals recomputing from the merged history."""
 
 import json
 
@@ -32,7 +32,7 @@ def test_latest_refresh_applied_run_by_run_equals_recompute(spark, small_dir):
 
     from reelhouse.plans import jobs as J
     from reelhouse.plans import reports as R
-    from reelhouse.plans.dashboard import refresh_latest
+    from reelhouse.plans.dashboard import refresh_newest
     from reelhouse.session import scratch_path
 
     docs = catalog.table(spark, small_dir, "movie_docs")
@@ -41,19 +41,18 @@ def test_latest_refresh_applied_run_by_run_equals_recompute(spark, small_dir):
     daily = [r.run_id for r in docs.filter("run_kind = 'daily'").select("run_id", "run_started_at").distinct()
              .orderBy(F.col("run_started_at").desc()).limit(3).collect()]
     # Newest first, then two older days: the later loads backfill older snapshots.
-    latest = R.movie_latest(wh.table("fact_movie_daily"), wh.table("dim_movie"))
+    newest = R.newest_snapshots(wh.table("fact_movie_daily"))
     applied = 0
     for run_id in daily:
         if not J.apply_runs(wh, docs, pages, [run_id])[run_id]:
             continue
         applied += 1
         run_docs = J.batch_documents(docs, [run_id])
-        loaded = run_docs.select(F.col("doc_id").alias("movie_id")).filter("movie_id IS NOT NULL")
         days = [r[0] for r in run_docs.select("snapshot_date").distinct().collect()]
         out = scratch_path(spark, "latest")
-        refresh_latest(latest, wh.fact_for_days(days), wh.table("dim_movie"), loaded,
-                       wh.table("fact_movie_daily")).write.parquet(out)
-        latest = spark.read.parquet(out)
+        refresh_newest(newest, wh.fact_for_days(days)).write.parquet(out)
+        newest = spark.read.parquet(out)
     assert applied >= 1
+    latest = R.with_titles(newest, wh.table("dim_movie"))
     recomputed = R.movie_latest(wh.table("fact_movie_daily"), wh.table("dim_movie"))
     assert sorted(tuple(r) for r in latest.collect()) == sorted(tuple(r) for r in recomputed.collect())

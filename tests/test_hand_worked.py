@@ -217,6 +217,18 @@ def test_cascade_delete_keeps_dimensions(warehouse):
     assert out["dim_genre"].count() == 4 and out["dim_country"].count() == 5
 
 
+def test_a_deleted_genre_takes_its_links_and_a_used_day_stays(warehouse):
+    spark = warehouse["movies"].sparkSession
+    tables = {"dim_genre": warehouse["genres"], "bridge_movie_genre": warehouse["bg"], "dim_movie": warehouse["movies"]}
+    out = M.cascade_delete(tables, spark.createDataFrame([(2,), (9,), (None,)], "genre_id bigint"), "dim_genre")
+    assert {n: df.count() for n, df in out.items()} == {"dim_genre": 3, "bridge_movie_genre": 4, "dim_movie": 5}
+    tables = {"dim_date": D.build_dim_date(spark, dt.date(2024, 1, 1)), "fact_movie_daily": warehouse["facts"]}
+    with pytest.raises(ValueError):
+        M.cascade_delete(tables, spark.createDataFrame([(dt.date(2024, 1, 2),)], "date_id date"), "dim_date")
+    out = M.cascade_delete(tables, spark.createDataFrame([(dt.date(2023, 12, 31),)], "date_id date"), "dim_date")
+    assert (out["dim_date"].count(), out["fact_movie_daily"].count()) == (tables["dim_date"].count() - 1, 5)
+
+
 # -- merges ----------------------------------------------------------------------------------
 
 def test_country_upsert_overwrites_name_and_keeps_continent(spark):
@@ -227,10 +239,12 @@ def test_country_upsert_overwrites_name_and_keeps_continent(spark):
     assert (row.iso_3166_1, row.name, row.continent) == ("US", None, "North America")
 
 
-def test_insert_ignore_keeps_stale_links(spark):
-    stored = spark.createDataFrame([(1, 10)], BRIDGE_MOVIE_GENRE.schema)
-    incoming = spark.createDataFrame([(1, 11), (1, 10)], BRIDGE_MOVIE_GENRE.schema)
-    assert sorted(tuple(r) for r in M.insert_ignore(stored, incoming).collect()) == [(1, 10), (1, 11)]
+def test_unseen_links_are_added_once_and_stale_ones_stay(spark):
+    wh = _fresh(spark)
+    wh.publish(append={"bridge_movie_genre": spark.createDataFrame([(1, 10), (2, 10)], BRIDGE_MOVIE_GENRE.schema)})
+    incoming = spark.createDataFrame([(1, 11), (1, 10), (1, 11)], BRIDGE_MOVIE_GENRE.schema)
+    wh.publish(append={"bridge_movie_genre": M.unseen_rows(wh.table("bridge_movie_genre"), incoming)})
+    assert sorted(tuple(r) for r in wh.table("bridge_movie_genre").collect()) == [(1, 10), (1, 11), (2, 10)]
 
 
 def test_lookup_cleaning_and_enrichment(spark):
