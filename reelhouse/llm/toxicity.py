@@ -6,6 +6,10 @@ that a single chance match in a long text counts little.  Its score is the
 distance-weighted vote of the labelled examples with the highest cosine, and
 those examples are the evidence.
 
+What marks toxic texts is counted per distinct text: a group of near copies weighs as
+much as one text, however many copies it has.  All features that pass the test are
+used, so those of a frequent kind of text leave room for those of a rare one.
+
 The examples are a bounded sample (``max_examples``), so the index has a fixed
 largest size and is sent to every task.  Word statistics (document frequencies)
 cover all documents.  The search is exact: examples lie in blocks, each block
@@ -20,6 +24,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.near_dedup import near_duplicates
 from reelhouse.llm.texts import text_bytes
 
 WORDS = re.compile(r"[^\W\d_]+")
@@ -36,13 +42,13 @@ BACKGROUND = 2.0
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_examples`` bounds the labelled rows that the index is made from and
-    ``max_features`` its vocabulary; a feature needs the chi-square ``min_chi2``.
+    """``max_examples`` bounds the labelled rows that the index is made from.
+    ``chance`` is that of choosing any feature at all if none marks toxic texts; the
+    chi-square that a feature needs follows from it and the number of features tested.
     ``neighbours`` examples vote, with all that tie with the last of them."""
 
     max_examples: int = 12_000
-    max_features: int = 256
-    min_chi2: float = 12.0
+    chance: float = 0.05
     neighbours: int = 25
     block: int = 128
 
@@ -156,30 +162,40 @@ class ExampleIndex:
         return float(min(1.0, max(0.0, share))), self.ids[entries[:5]].tolist()
 
 
+def text_weights(examples: DataFrame) -> DataFrame:
+    """(doc_id, weight): the examples of each group of near copies weigh 1 together, as do those without words."""
+    groups = (near_duplicates(examples).select("doc_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("copies"))
+              .checkpoint())
+    sizes = groups.groupBy(F.col("copies").alias("sized")).agg((1 / F.count(F.lit(1))).alias("weight"))
+    return groups.join(F.broadcast(sizes), F.col("copies").eqNullSafe(F.col("sized"))).select("doc_id", "weight")
+
+
 def choose_features(examples: DataFrame, settings: Settings) -> list[str]:
     """The features that mark toxic examples, by chi-square against the others."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist()):
-                seen[toxic].update(features(text)[0].keys())
+            for text, toxic, weight in zip(text_bytes(batch.column(0)), *(batch.column(k).to_pylist() for k in (1, 2))):
+                for feature in features(text)[0]:
+                    seen[toxic][feature] += weight
             every = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(every, pa.string()), *(pa.array([seen[k][x] for x in every], pa.int64()) for k in (0, 1))],
+                [pa.array(every, pa.string()), *(pa.array([seen[k][x] for x in every], pa.float64()) for k in (0, 1))],
                 ["feature", "clean", "toxic"])
 
-    totals = examples.agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
-    if not totals.clean or not totals.toxic:
+    if examples.select("toxic").distinct().count() < 2:
         return []
+    weighted = examples.join(F.broadcast(text_weights(examples)), "doc_id").select("text", "toxic", "weight").checkpoint()
+    totals = weighted.agg(F.sum(F.col("weight") * (1 - F.col("toxic"))).alias("clean"),
+                          F.sum(F.col("weight") * F.col("toxic")).alias("toxic")).first()
     n = totals.clean + totals.toxic
     share = (F.col("clean") + F.col("toxic")) / n
     apart = F.col("toxic") / totals.toxic - F.col("clean") / totals.clean
     chi2 = apart * apart / (share * (1 - share) + 1e-9) * (totals.clean * totals.toxic / n)
-    found = (examples.select("text", "toxic").mapInArrow(rows, "feature string, clean long, toxic long")
-             .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where(apart > 0).withColumn("chi2", chi2).where(F.col("chi2") > settings.min_chi2)
-             .orderBy(F.desc("chi2"), "feature").limit(settings.max_features))
-    return sorted(row.feature for row in found.collect())
+    tested = (weighted.mapInArrow(rows, "feature string, clean double, toxic double")
+              .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint())
+    least = NormalDist().inv_cdf(1 - settings.chance / max(1, tested.count())) ** 2
+    return sorted(row.feature for row in tested.where(apart > 0).where(chi2 > least).select("feature").collect())
 
 
 def counted(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
@@ -206,7 +222,7 @@ def score_documents(docs: DataFrame, labelled: DataFrame, settings: Settings = S
     """
     ids = (labelled.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id")
            .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples))
-    examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").checkpoint()
+    examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     vocabulary = {name: at for at, name in enumerate(choose_features(examples, settings))}
     # The documents' feature counts are small beside the texts; kept, they save a second reading of those.
     known = counted(docs, vocabulary).checkpoint()
