@@ -38,7 +38,7 @@ from reelhouse.llm.texts import text_bytes
 WORDS = 5
 SIMILARITY = 0.75
 SKETCH = 32
-MIN_OVERLAP = 0.4
+MIN_OVERLAP = 0.28
 SHORT = 64
 BLOCK = 768
 # Odd multipliers that give each place in a shingle its own share of the hash.
@@ -91,10 +91,10 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
 
 
 def likely_similar(a: Column, b: Column) -> Column:
-    """Whether the sketch of the union lets two sets be as similar as asked, with four standard errors' room."""
+    """Whether the sketch of the union lets two sets be as similar as asked, with six standard errors' room."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
     share = F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
-    return share >= SIMILARITY - 4 * F.sqrt(SIMILARITY * (1 - SIMILARITY) / F.size(union))
+    return share >= SIMILARITY - 6 * F.sqrt(SIMILARITY * (1 - SIMILARITY) / F.size(union))
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -201,6 +201,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links, its own included, and the document with that id is the one kept.  A null
     text, or one without words, is linked with nothing.  Rows with a null id are
     kept and have no component; rows with one id get the verdict of that id.
+
+    Sketches choose the pairs to compare, so a link can be missed: at a similarity of
+    exactly ``SIMILARITY`` with a chance of about 3 in 100 million, and less above it.
     """
     known = written(sketches(docs), "sketches")
     classes = written(known.where("set_key is not null and doc_id is not null").groupBy("set_key")
