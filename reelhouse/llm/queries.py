@@ -26,9 +26,14 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Line counts and the checksum of each text without lines that many documents repeat."""
+    """Line counts and the checksum of each text without lines that many documents repeat.
+
+    The index is built from nine tenths of the documents, and the others arrive later.
+    """
     docs = table(spark, folder, "documents")
-    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.LineIndex.build(docs))
+    arriving = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    index = line_dedup.LineIndex.build(docs.where(~arriving)).insert(docs.where(arriving))
+    cleaned = line_dedup.drop_repeated_lines(docs, index)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
