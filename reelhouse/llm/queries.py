@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import decontaminate, line_dedup, mixing, near_dedup, quality_rules, secret_scan, sharding, token_counts, toxicity
+from reelhouse.llm import (bpe, centroid_clusters, decontaminate, importance_sampling, line_dedup, mixing, near_dedup, quality_rules,
+                           secret_scan, sharding, token_counts, toxicity)
 
 SHARDS = 40
 # Shares of each language in the tokens of a mixed corpus.
@@ -98,3 +99,24 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.array_join(F.array_sort(F.transform(items, lambda item: item.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
                         F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank among those drawn by it."""
+    drawn = importance_sampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector of ``embeddings``, and how tightly the clusters hold together."""
+    found = centroid_clusters.cluster(table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of the documents, with checksums of the tokens and of the text read back from them."""
+    encoded = bpe.decode(bpe.encode(table(spark, folder, "documents")))
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,7 +1,9 @@
 """Plain single-process versions of what the operators return, to compare with."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -111,3 +113,47 @@ def leaks(docs, items, size=10):
                     found |= windows[w]
         out[doc_id] = (len(words), len(hit), sorted(map(str, found)))
     return out
+
+
+def resampled(docs, target, percent=25, seed=7):
+    """doc_id -> (features, weight, score, rank) with 10,000 buckets, runs of one and two words, and 20 words at least."""
+    def buckets(text):
+        words = ITEM_WORD.findall(lower(text))
+        return [zlib.crc32(" ".join(run).encode()) % 10_000 for n in (1, 2) for run in zip(*(words[k:] for k in range(n)))], len(words)
+
+    source, wanted = Counter(), Counter()
+    found = {doc_id: buckets(text) for doc_id, text in docs.items()}
+    for runs, _ in found.values():
+        source.update(runs)
+    for text in target:
+        wanted.update(buckets(text)[0])
+    s_all, t_all = source.total() + 10_000, wanted.total() + 10_000
+
+    def gain(b):
+        return math.floor(1000 * math.log((wanted[b] + 1) * s_all / ((source[b] + 1) * t_all)))
+
+    out = {}
+    for doc_id, (runs, n_words) in found.items():
+        weight = sum(map(gain, runs)) // len(runs) if runs else 0
+        h = int(hashlib.sha256(f"{seed}:{doc_id}".encode()).hexdigest()[:8], 16)
+        out[doc_id] = (len(runs), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296))))
+    able = sorted((d for d in docs if found[d][1] >= 20), key=lambda d: (-out[d][2], d))
+    ranks = {d: k + 1 for k, d in enumerate(able[:percent * len(able) // 100])}
+    return {d: (*x, ranks.get(d)) for d, x in out.items()}
+
+
+def clustered(vectors, clusters, rounds, seed=2):
+    """id -> (cluster, squared distance), and the centroids, comparing every vector with every centroid."""
+    points = {k: [math.floor(256 * x) for x in v] for k, v in vectors.items()}
+    first = sorted(points, key=lambda k: sha(f"{seed}:{k}"))[:clusters]
+    centroids = [points[k] for k in first]
+
+    def nearest(p):
+        return min((sum((a - b) ** 2 for a, b in zip(p, c)), k) for k, c in enumerate(centroids))
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for p in points.values():
+            members[nearest(p)[1]].append(p)
+        centroids = [[sum(x) // len(members[k]) for x in zip(*members[k])] if k in members else c for k, c in enumerate(centroids)]
+    return {k: nearest(p)[::-1] for k, p in points.items()}, centroids
