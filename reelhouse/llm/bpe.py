@@ -31,7 +31,10 @@ from reelhouse.llm.texts import text_bytes
 VOCABULARY = "word_bpe_49k.json"
 # Encoded pieces that a task remembers; with more, it starts afresh.
 REMEMBERED = 500_000
-# For printable ASCII these normalisers do no more than lower-case.
+# Texts whose new pieces are merged together.
+TOGETHER = 1_000
+# For printable Latin letters, digits and signs these normalisers do no more than lower-case.
+LATIN = "\u0250"  # the first character beyond
 LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
@@ -47,12 +50,14 @@ class Encoder:
             raise ValueError("added tokens must match as they are written")
         rules = Tokenizer.from_str(content)
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
-        self.ascii_words = None
+        self.latin_words = None
         if (described["normalizer"] or {}).get("normalizers") == LOWERING:
             split = described["pre_tokenizer"]["pretokenizers"][0]
-            self.ascii_words = regex.compile(split["pattern"]["Regex"])
+            self.latin_words = regex.compile(split["pattern"]["Regex"])
+            self.letters = {code: self.splitter.pre_tokenize_str(chr(code))[0][0] for code in range(161, ord(LATIN))}
         self.added = {token["content"]: np.int32(token["id"]).tobytes() for token in described["added_tokens"]}
-        self.added_pattern = regex.compile(f"({'|'.join(sorted(map(regex.escape, self.added), key=len, reverse=True))})")
+        longest_first = sorted(map(regex.escape, self.added), key=len, reverse=True)
+        self.added_pattern = regex.compile(f"({'|'.join(longest_first)})" if self.added else "(?!)")
         self.gap = max(ids.values()) + 1  # stands between words and where a merge took a symbol
         end = model["end_of_word_suffix"] or ""
         letters = [token for token in ids if len(token) == 1]
@@ -71,10 +76,11 @@ class Encoder:
     def words(self, piece: bytes) -> list[str | bytes]:
         """The piece's words in the vocabulary's alphabet, and added tokens as their ids."""
         text = piece.decode()
-        if self.ascii_words and text.isascii() and text.isprintable() and "<" not in text:
-            return self.ascii_words.findall(text.lower())
+        if self.latin_words and text.isprintable() and not self.added_pattern.search(text) and max(lower := text.lower()) < LATIN:
+            words = self.latin_words.findall(lower)
+            return words if text.isascii() else [word.translate(self.letters) for word in words]
         found: list[str | bytes] = []
-        for part in self.added_pattern.split(text) if self.added else [text]:
+        for part in self.added_pattern.split(text):
             if part in self.added:
                 found.append(self.added[part])
             elif part:
@@ -136,14 +142,12 @@ class Encoder:
         """The token ids of each text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new: set[bytes] = set()
-        for text in texts:
-            new.update(text.split())
-        cut = {piece: self.words(piece) for piece in new - self.known.keys()}
+        pieces = [text.split() for text in texts]
+        cut = {piece: self.words(piece) for piece in set().union(*pieces) - self.known.keys()}
         merged = self.merge({word for words in cut.values() for word in words if isinstance(word, str)})
         for piece, words in cut.items():
             self.known[piece] = b"".join([word if isinstance(word, bytes) else merged[word] for word in words])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), np.int32) for text in texts]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.int32) for text in pieces]
 
 
 def read_vocabulary(folder: str | None, vocabulary: str) -> str:
@@ -164,7 +168,7 @@ def encode(docs: DataFrame, folder: str | None = None, vocabulary: str = VOCABUL
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(content.value)
-        for batch in batches:
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
             tokens = encoder.encode([text or b"" for text in text_bytes(batch.column(1))])
             ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *tokens])))
