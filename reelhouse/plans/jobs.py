@@ -6,7 +6,8 @@ publishes every table together.  Whether a run may publish depends only on
 its own listing pages and documents, so several runs can be merged in one
 set-based pass that gives the same tables as loading them one by one in start
 order: later runs win on keys, links only grow, and each snapshot day keeps
-the earliest insert time of a key.
+the earliest insert time of a key.  A run whose rows break a check is left out by
+itself.
 """
 
 from __future__ import annotations
@@ -121,13 +122,12 @@ def run_status(movie_docs: DataFrame, pages: DataFrame) -> DataFrame:
         (~aborted & clean).alias("publishable"))
 
 
-def publishable_runs(docs: DataFrame, pages: DataFrame, run_ids: Sequence[int] | None) -> DataFrame:
-    """(run_id, publishable) for the given runs, from their usable documents and their
-    listing pages, without touching the warehouse."""
-    page_rows = pages.filter(run_filter(run_ids))
-    runs = docs.select("run_id").union(page_rows.select("run_id")).distinct()
+def publishable_runs(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """(run_id, publishable) for the runs of the given usable documents and listing pages,
+    without touching the warehouse."""
+    runs = docs.select("run_id").union(pages.select("run_id")).distinct()
     violations = document_violations(docs)
-    out = runs.join(run_aborts(page_rows), "run_id", "left").join(violations, "run_id", "left")
+    out = runs.join(run_aborts(pages), "run_id", "left").join(violations, "run_id", "left")
     ok = (~F.coalesce(F.col("aborted"), F.lit(False))
           & (F.coalesce(F.col("bad_docs"), F.lit(0)) == 0) & (F.coalesce(F.col("unnamed"), F.lit(0)) == 0))
     return out.select("run_id", ok.alias("publishable"))
@@ -149,8 +149,9 @@ class MergedBatch:
     replace: dict[str, DataFrame]
     append: dict[str, DataFrame]
     fact_days: DataFrame
-    movie_source: DataFrame
     firsts: DataFrame
+    snapshots: DataFrame
+    faults: DataFrame | None = None
 
 
 def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None) -> MergedBatch:
@@ -192,71 +193,100 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
     else:
         stored_fact = tables[FACT]
     day_rows = M.load_daily_snapshot(stored_fact, fact_rows)
-    return MergedBatch(replace, append, day_rows, src, firsts)
+    snapshots = fact_rows.select("date_id", "movie_id").distinct()
+    return MergedBatch(replace, append, day_rows, firsts, snapshots)
 
 
 def row_violations(batch: MergedBatch, written: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, problem) for the rows of a batch that break a key, a required column or a reference.
+    """(table_name, problem, key_value) for the rows of a batch that break a key, a required column or a reference.
 
     ``written`` holds the written rows per table and ``tables`` the tables as they
     would be published.  Of tables and days written whole, only the batch's own
     keys are checked, so older faults do not stop a load.
     """
-    movies = batch.movie_source.select("movie_id").distinct()
-    own = {"dim_movie": movies, FACT: movies}
+    own = {"dim_movie": batch.snapshots.select("movie_id").distinct(), FACT: batch.snapshots}
     for dim, (_, key) in N.DIMENSIONS.items():
         own[f"dim_{dim}"] = batch.firsts.filter(F.col("dim") == dim).select(F.col("key").alias(key)).distinct()
     parts = []
     for name, rows in written.items():
         spec = WAREHOUSE_TABLES[name]
         if name in own:
-            rows = rows.join(own[name], own[name].columns[0], "left_semi")
+            rows = rows.join(own[name], own[name].columns, "left_semi")
+        key_value = F.concat_ws("|", *[F.col(k).cast("string") for k in spec.key]).alias("key_value")
         gap = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
         keys = rows.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n"), F.max(gap).alias("gap"))
         parts.append(keys.filter("n > 1 OR gap").select(
-            F.lit(name).alias("table_name"), F.when(F.col("gap"), "required").otherwise("key").alias("problem")))
+            F.lit(name).alias("table_name"), F.when(F.col("gap"), "required").otherwise("key").alias("problem"), key_value))
         for ref in spec.foreign_keys:
             parts.append(orphans(rows, ref.column, tables[ref.parent], ref.parent_column)
-                         .select(F.lit(name).alias("table_name"), F.lit(ref.column).alias("problem")))
+                         .select(F.lit(name).alias("table_name"), F.lit(ref.column).alias("problem"), key_value))
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_checked(wh: Warehouse, batch: MergedBatch, runs: Sequence[int]) -> bool:
-    """Writes the batch's tables and publishes them only if the written rows pass every check."""
-    return wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, runs=list(runs),
-                      check=lambda written, tables: row_violations(batch, written, tables).isEmpty()) is not None
+def runs_at_fault(faults: DataFrame, docs: DataFrame) -> DataFrame:
+    """The runs (run_id) whose documents carry a row named in ``faults``, as ``row_violations`` gives them."""
+    elements = N.dimension_elements(docs, ["run_id", "doc_id"])
+    movie = F.col("doc_id").cast("string")
+    rows = [(docs, F.lit("dim_movie"), movie),
+            (docs, F.lit(FACT), F.concat_ws("|", F.col("snapshot_date").cast("string"), movie)),
+            (elements, F.concat(F.lit("dim_"), "dim"), F.col("key")),
+            (elements, F.concat(F.lit("bridge_movie_"), "dim"), F.concat_ws("|", movie, "key"))]
+    carried = reduce(DataFrame.union, [df.select("run_id", table.alias("table_name"), key.alias("key_value"))
+                                       for df, table, key in rows])
+    return carried.join(faults, ["table_name", "key_value"], "left_semi").select("run_id").distinct()
+
+
+def publish_checked(wh: Warehouse, batch: MergedBatch, runs: DataFrame | Sequence[int]) -> bool:
+    """Writes the batch's tables and publishes them only if the written rows pass every check.
+
+    If they do not, ``batch.faults`` names the rows that break one."""
+    def passes(written: dict[str, DataFrame], tables: dict[str, DataFrame]) -> bool:
+        batch.faults = checkpointed(row_violations(batch, written, tables))
+        return batch.faults.isEmpty()
+
+    return wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, runs=runs,
+                      check=passes) is not None
+
+
+def load_runs(wh: Warehouse, docs: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Loads the given runs (``run_id``) onto the warehouse in one publish; returns (run_id, published).
+
+    ``docs`` and ``pages`` are the runs' usable documents and listing pages.  A run
+    that may not publish changes nothing and does not stop the others: the runs that
+    brought rows which break a check are left out, and the rest is merged anew.
+    All runs are recorded as finished, so a replay can resume after them.
+    """
+    status = checkpointed(runs.select("run_id").distinct().join(publishable_runs(docs, pages), "run_id", "left")
+                          .select("run_id", F.coalesce("publishable", F.lit(True)).alias("published")))
+    while not status.filter("published").isEmpty():
+        good = docs.join(status.filter("published"), "run_id", "left_semi")
+        batch = merge_batch(wh.tables(), good, wh.fact_for_days)
+        if publish_checked(wh, batch, status):
+            return status
+        blamed = checkpointed(runs_at_fault(batch.faults, good).withColumn("blamed", F.lit(True)))
+        # Without a run to blame, none may publish.
+        keep = F.col("published") & F.col("blamed").isNull() if not blamed.isEmpty() else F.lit(False)
+        status = checkpointed(status.join(blamed, "run_id", "left").select("run_id", keep.alias("published")))
+    wh.publish(runs=status)
+    return status
 
 
 def apply_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame, run_ids: Sequence[int],
                run_time=None, docs: DataFrame | None = None, days: Sequence | None = None) -> dict[int, bool]:
-    """Loads the given runs onto the warehouse in one publish; returns run -> published.
+    """Loads a few named runs onto the warehouse in one publish; returns run -> published.
 
-    The runs' documents are decoded once (``docs`` may pass them already
-    decoded).  Runs that may not publish change nothing.  All processed runs
-    are recorded in the manifest, so a replay can resume after them.
-    """
+    The runs' documents are decoded once (``docs`` may pass them already decoded)."""
     if docs is None:
         docs = checkpointed(batch_documents(movie_docs, run_ids, run_time, days))
-    flags = {int(r["run_id"]): bool(r["publishable"])
-             for r in publishable_runs(docs, pages, run_ids).collect()}
-    for r in run_ids:
-        flags.setdefault(int(r), True)
-    good = [r for r in run_ids if flags[int(r)]]
-    if not good:
-        wh.publish(runs=list(run_ids))
-        return flags
-    batch = merge_batch(wh.tables(), docs.filter(run_filter(good)), wh.fact_for_days)
-    if not publish_checked(wh, batch, run_ids):
-        flags.update({int(r): False for r in good})
-        wh.publish(runs=list(run_ids))
-    return flags
+    runs = movie_docs.sparkSession.createDataFrame([(int(r),) for r in run_ids], "run_id bigint")
+    return {r.run_id: r.published for r in load_runs(wh, docs, pages.filter(run_filter(run_ids)), runs).collect()}
 
 
 def dimension_from_history(movie_docs: DataFrame, pages: DataFrame, dim: str) -> DataFrame:
     """One dimension built from every landed run that may publish, as a replay in start
     order would leave it: each run's first occurrence of a key, the latest run winning."""
     docs = checkpointed(batch_documents(movie_docs))
-    good = publishable_runs(docs, pages, None).filter("publishable").select("run_id")
+    good = publishable_runs(docs, pages).filter("publishable").select("run_id")
     elements = N.dimension_elements(docs.join(good, "run_id", "left_semi"), ORDER_KEEP[:-1])
     return M.first_dimension_rows(elements.filter(F.col("dim") == dim))
 
@@ -286,13 +316,6 @@ def load_continents(wh: Warehouse, lookup: DataFrame) -> DataFrame:
     return summary
 
 
-def ordered_runs(movie_docs: DataFrame) -> list[int]:
-    """Run ids of the landed responses in start order (run start, then run id)."""
-    rows = (movie_docs.groupBy("run_id").agg(F.min("run_started_at").alias("s"))
-            .orderBy("s", "run_id").select("run_id").collect())
-    return [int(r[0]) for r in rows]
-
-
 def replay_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame,
                 runs_per_publish: int | None = None, stop_after: int | None = None) -> DataFrame:
     """Loads every landed run in start order, skipping runs already recorded.
@@ -300,16 +323,23 @@ def replay_runs(wh: Warehouse, movie_docs: DataFrame, pages: DataFrame,
     Runs are applied ``runs_per_publish`` at a time (all remaining at once by
     default), each group published together and recorded, so a restart
     resumes with the first unrecorded run.  ``stop_after`` stops after that
-    many groups, as an interrupted replay would.  Returns the fact table.
+    many groups, as an interrupted replay would.  Which runs are landed, left and
+    finished stays in tables, however many there are.  Returns the fact table.
     """
-    done = set(wh.manifest.published_runs)
-    todo = [r for r in ordered_runs(movie_docs) if r not in done]
-    size = runs_per_publish or max(len(todo), 1)
-    groups = [todo[i:i + size] for i in range(0, len(todo), size)]
-    for n, group in enumerate(groups):
-        if stop_after is not None and n >= stop_after:
+    landed = checkpointed(movie_docs.groupBy("run_id").agg(F.min("run_started_at").alias("started")))
+    groups = 0
+    while stop_after is None or groups < stop_after:
+        todo = landed.join(wh.runs(), "run_id", "left_anti")
+        if runs_per_publish:
+            todo = todo.orderBy("started", "run_id").limit(runs_per_publish)
+        todo = checkpointed(todo)
+        if todo.isEmpty():
+            break
+        docs = checkpointed(batch_documents(movie_docs.join(todo, "run_id", "left_semi")))
+        load_runs(wh, docs, pages.join(todo, "run_id", "left_semi"), todo)
+        groups += 1
+        if not runs_per_publish:
             break
-        apply_runs(wh, movie_docs, pages, group)
     return wh.table(FACT)
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,9 @@ from reelhouse.schemas import STORED_TABLES, WAREHOUSE_TABLES
 
 MANIFEST_DIR = "_manifests"
 FACT = "fact_movie_daily"
+RUNS_SCHEMA = "run_id bigint, published boolean"
+# Folders of finished runs that a manifest lists before they are merged into one.
+MOST_RUN_FOLDERS = 50
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,21 +70,25 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 @dataclass
 class Manifest:
-    """Where each table's files are: ``paths`` per table, plus the fact's day folders."""
+    """Where each table's files are: ``paths`` per table, the fact's day folders, and
+    the folders that record finished runs."""
 
     version: int = 0
     paths: dict[str, list[str]] = field(default_factory=dict)
     fact_days: dict[str, str] = field(default_factory=dict)
-    published_runs: list[int] = field(default_factory=list)
+    run_paths: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
-        return json.dumps({"version": self.version, "paths": self.paths, "fact_days": self.fact_days,
-                           "published_runs": self.published_runs}, sort_keys=True)
+        return json.dumps(vars(self), sort_keys=True)
+
+    def next(self) -> "Manifest":
+        """A copy with the next version number, to be changed."""
+        return Manifest(self.version + 1, {k: list(v) for k, v in self.paths.items()}, dict(self.fact_days),
+                        list(self.run_paths))
 
     @staticmethod
     def from_json(text: str) -> "Manifest":
-        d = json.loads(text)
-        return Manifest(d["version"], d["paths"], d.get("fact_days", {}), d.get("published_runs", []))
+        return Manifest(**json.loads(text))
 
 
 class Warehouse:
@@ -148,6 +155,12 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def runs(self) -> DataFrame:
+        """The finished runs: (run_id, published), where a run that could not publish is false."""
+        if not self.manifest.run_paths:
+            return self.spark.createDataFrame([], RUNS_SCHEMA)
+        return self.spark.read.schema(RUNS_SCHEMA).parquet(*self.manifest.run_paths)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
 
@@ -166,7 +179,7 @@ class Warehouse:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         fact_days: DataFrame | None = None,
-        runs: list[int] | None = None,
+        runs: DataFrame | Sequence[int] | None = None,
         check: Callable[[dict[str, DataFrame], dict[str, DataFrame]], bool] | None = None,
     ) -> Manifest | None:
         """Writes new folders and publishes them together in one new manifest.
@@ -174,19 +187,26 @@ class Warehouse:
         ``replace`` tables are rewritten whole (the fact too, when a change
         touches every day), ``append`` tables get one more folder, and
         ``fact_days`` holds complete rows of the days it touches.
-        ``runs`` are recorded as published.  Nothing is visible until the
-        manifest is in place.  ``check`` gets the rows written per table and the
-        tables as they would be; if it returns false, nothing is published and
+        ``runs`` are recorded as finished: (run_id, published), or the ids of
+        published runs.  Nothing is visible until the manifest is in place.
+        ``check`` gets the rows written per table and the tables as they would be;
+        if it returns false, nothing is published, the new folders are removed, and
         the result is None.
         """
-        m = Manifest(self.manifest.version + 1, {k: list(v) for k, v in self.manifest.paths.items()},
-                     dict(self.manifest.fact_days), list(self.manifest.published_runs))
+        m = self.manifest.next()
         # The writes are independent Spark jobs; they run concurrently and the
         # manifest is committed only after every one has finished.
         tasks = [("replace", name, df) for name, df in (replace or {}).items()]
         tasks += [("append", name, df) for name, df in (append or {}).items()]
         if fact_days is not None:
             tasks.append(("days", FACT, fact_days))
+        if runs is not None:
+            if not isinstance(runs, DataFrame):
+                runs = self.spark.createDataFrame([(int(r), True) for r in runs], RUNS_SCHEMA)
+            runs = runs.select("run_id", "published")
+            if len(m.run_paths) >= MOST_RUN_FOLDERS:
+                runs, m.run_paths = self.runs().union(runs), []
+            tasks.append(("runs", "finished_runs", runs))
         with ThreadPoolExecutor(max_workers=max(1, min(len(tasks), self.write_threads))) as pool:
             written = list(pool.map(lambda t: (t[0], t[1], self._write_task(t[0], t[1], t[2])), tasks))
         for kind, name, result in written:
@@ -197,19 +217,29 @@ class Warehouse:
             elif kind == "append":
                 m.paths.setdefault(name, [])
                 m.paths[name].append(result)
+            elif kind == "runs":
+                m.run_paths.append(result)
             else:
                 m.fact_days.update(result)
-        m.published_runs.extend(int(r) for r in (runs or []))
         if check is not None:
-            folders = {name: sorted(result.values()) if kind == "days" else [result] for kind, name, result in written}
+            folders = {name: sorted(result.values()) if kind == "days" else [result]
+                       for kind, name, result in written if kind != "runs"}
             rows = {name: self.spark.read.schema(WAREHOUSE_TABLES[name].schema).parquet(*paths)
                     for name, paths in folders.items() if paths}
             if not check(rows, {name: self.table(name, m) for name in WAREHOUSE_TABLES}):
+                for _, _, result in written:
+                    for path in result.values() if isinstance(result, dict) else [result]:
+                        fs, p = _fs(self.spark, path)
+                        fs.delete(p, True)
                 return None
         self._commit(m)
         return m
 
     def _write_task(self, kind: str, name: str, df: DataFrame):
+        if kind == "runs":
+            path = self._new_folder(name)
+            df.hint("rebalance").write.parquet(path)
+            return path
         if kind != "days":
             return self._write(name, df)
         path = self._new_folder(FACT)
@@ -251,8 +281,7 @@ def init_warehouse(spark: SparkSession, root: str, snapshot_dir: str | None = No
     wh = Warehouse(spark, root)
     if wh.initialized and all(t in wh.manifest.paths for t in WAREHOUSE_TABLES):
         return wh
-    m = Manifest(wh.manifest.version + 1, dict(wh.manifest.paths), dict(wh.manifest.fact_days),
-                 list(wh.manifest.published_runs))
+    m = wh.manifest.next()
     for name, spec in WAREHOUSE_TABLES.items():
         if name in m.paths:
             continue

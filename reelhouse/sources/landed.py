@@ -2,7 +2,7 @@
 
 ``movie_docs`` holds one row per delivery of one request attempt.  A delivery
 can arrive twice (same ``fetch_id``); every job here counts it once.  Bodies
-are parsed once, on the JVM, into a variant that keeps each value's JSON type, so
+are parsed once, on the JVM, and each listed field is checked in its own place, so
 an undecodable or wrongly typed body is flagged, not fatal.
 """
 
@@ -32,51 +32,64 @@ def dedup_deliveries(movie_docs: DataFrame, columns: list[str] | None = None) ->
     return movie_docs.select(*cols).dropDuplicates(["fetch_id"])
 
 
-def _json_types(kind: T.DataType) -> str:
-    """A pattern for the JSON types that a field of this type may have; NULL always may."""
+def _as_parsed(kind: T.DataType) -> T.DataType:
+    """The type to parse a field into.
+
+    Reading a text or decimal field would accept other JSON types, so these
+    arrive as variants, which keep the type that the body gave.
+    """
     if isinstance(kind, T.ArrayType):
-        return r"VOID|ARRAY<(VOID|OBJECT<.*>)>"
-    if isinstance(kind, T.DecimalType):
-        return r"VOID|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\s?\d+\)"
-    return f"VOID|{ {'string': 'STRING', 'boolean': 'BOOLEAN'}.get(kind.simpleString(), 'BIGINT') }"
+        return T.ArrayType(_as_parsed(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_parsed(f.dataType)) for f in kind])
+    return T.VariantType() if isinstance(kind, (T.StringType, T.DecimalType)) else kind
 
 
-def _well_typed(document: Column) -> Column:
-    """Whether every field that is read has its JSON type in a parsed document."""
-    checks = []
-    for field in DOCUMENT_FIELDS:
-        found = F.schema_of_variant(F.try_variant_get(document, f"$[0].{field.name}", "variant"))
-        checks.append(F.coalesce(found.rlike(f"^({_json_types(field.dataType)})$"), F.lit(True)))
-        if isinstance(field.dataType, T.ArrayType):
-            for part in field.dataType.elementType:
-                wrong = rf"[<\s]{part.name}: (?!{_json_types(part.dataType)})"
-                checks.append(~F.coalesce(found.rlike(wrong), F.lit(False)))
-    return reduce(lambda a, b: a & b, checks)
+def _well_typed(value: Column, kind: T.DataType) -> Column:
+    """Whether a parsed value and all listed fields within it have their JSON types; NULL always has."""
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.forall(value, lambda e: _well_typed(e, kind.elementType)), F.lit(True))
+    if isinstance(kind, T.StructType):
+        checked = [f for f in kind if _as_parsed(f.dataType) != f.dataType]
+        return reduce(lambda a, b: a & b, [_well_typed(value[f.name], f.dataType) for f in checked])
+    types = "VOID|STRING" if isinstance(kind, T.StringType) else r"VOID|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\)"
+    return F.coalesce(F.schema_of_variant(value).rlike(f"^({types})$"), F.lit(True))
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A well-typed parsed value in the field's own type."""
+    if _as_parsed(kind) == kind:
+        return value
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda e: _typed(e, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in kind]))
+    return F.try_variant_get(value, "$", kind.simpleString())
 
 
 def decode_bodies(deliveries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decodes the bodies of status-200 deliveries into typed documents.
 
-    Fields bind by name; missing fields and JSON nulls are NULL; unknown
-    fields are dropped.  ``corrupt`` is true, with every field NULL, when the
-    body is absent, is not a JSON object, or gives a read field the wrong JSON
-    type.  ``keep`` lists delivery columns carried alongside.  Repeated
-    deliveries are not removed here.
+    Fields bind by name; missing fields and JSON nulls are NULL; unknown fields
+    are ignored at any depth, whatever their names and types.  ``corrupt`` is true,
+    with every field NULL, when the body is absent, is not one JSON object, or gives
+    a listed field the wrong JSON type.  Whole-number fields take JSON numbers written
+    without a fraction only, so 95.0 is a wrong runtime.  ``keep`` lists delivery
+    columns carried alongside.  Repeated deliveries are not removed here.
     """
     keep = list(keep or ["fetch_id", "run_id", "requested_id"])
-    # Within brackets, text after the object makes the body invalid or a second element.
-    parsed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    ok = deliveries.filter(F.col("http_status") == 200).select(*keep, parsed.alias("_doc"))
-    doc = F.col("_doc")
-    shape = F.schema_of_variant(F.try_variant_get(doc, "$[0]", "variant"))
-    valid = (F.coalesce(shape.startswith("OBJECT"), F.lit(False))
-             & F.try_variant_get(doc, "$[1]", "variant").isNull() & _well_typed(doc))
-    fields = [
-        F.when(F.col("_valid"), F.try_variant_get(doc, f"$[0].{f.name}", f.dataType.simpleString()))
-        .alias("doc_id" if f.name == "id" else f.name)
-        for f in DOCUMENT_FIELDS
-    ]
-    return ok.withColumn("_valid", valid).select(*keep, *fields, (~F.col("_valid")).alias("corrupt"))
+    document = T.StructType(DOCUMENT_FIELDS)
+    # Within a list, text after the object is an error or a second element.
+    schema = T.StructType([T.StructField("documents", T.ArrayType(_as_parsed(document))), T.StructField("unparsed", T.StringType())])
+    listed = F.concat(F.lit('{"documents":['), "body", F.lit("]}"))
+    strict = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    ok = deliveries.filter(F.col("http_status") == 200).select(*keep, F.from_json(listed, schema, strict).alias("_parsed"))
+    doc = F.get("_parsed.documents", F.lit(0))
+    valid = (F.col("_parsed.unparsed").isNull() & (F.size("_parsed.documents") == 1) & doc.isNotNull() & _well_typed(doc, document))
+    fields = [F.when(F.col("_valid"), _typed(F.col("_doc")[f.name], f.dataType)).alias("doc_id" if f.name == "id" else f.name)
+              for f in DOCUMENT_FIELDS]
+    return (ok.select(*keep, doc.alias("_doc"), F.coalesce(valid, F.lit(False)).alias("_valid"))
+            .select(*keep, *fields, (~F.col("_valid")).alias("corrupt")))
 
 
 def parse_documents(movie_docs: DataFrame) -> DataFrame:

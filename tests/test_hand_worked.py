@@ -121,6 +121,15 @@ def test_bodies_are_decoded_strictly(spark, body):
     assert row.corrupt and row.doc_id is None
 
 
+def test_unlisted_fields_never_make_a_body_corrupt(spark):
+    company = {"id": 7, "name": "Kestrel", "parent": {"id": "abc", "name": 5}, "offices": [{"origin_country": 1}]}
+    body = {"id": 1, "title": "A", "production_companies": [company], "collection": {"id": "x", "title": 3, "adult": "no"},
+            "genres": [{"id": 2, "name": "G", "tags": [{"name": 9}]}], "ratings": [{"id": [1]}, 4]}
+    row = L.parse_documents(landed(spark, [body])).first()
+    assert not row.corrupt and [tuple(c) for c in row.production_companies] == [(7, "Kestrel", None)]
+    assert [tuple(g) for g in row.genres] == [(2, "G")]
+
+
 def test_english_name_preferred(spark):
     d = docs_of(spark, [{"id": 1, "spoken_languages": [{"iso_639_1": "fr", "english_name": "French",
                                                         "name": "Français"},
@@ -338,7 +347,7 @@ def test_replay_resumes_to_the_same_result(spark):
     J.replay_runs(whole, docs, pages)
     stopped = _fresh(spark)
     J.replay_runs(stopped, docs, pages, runs_per_publish=1, stop_after=1)
-    assert stopped.manifest.published_runs == [1]
+    assert [tuple(r) for r in stopped.runs().collect()] == [(1, True)]
     resumed = Warehouse(spark, stopped.root)
     J.replay_runs(resumed, docs, pages, runs_per_publish=1)
     for name in ("fact_movie_daily", "dim_movie", "bridge_movie_genre", "dim_date"):
@@ -367,7 +376,7 @@ def test_a_second_writer_cannot_publish_the_same_version(spark):
     wh.publish(runs=[1])
     with pytest.raises(RuntimeError):
         other.publish(runs=[2])
-    assert Warehouse(spark, wh.root).manifest.published_runs == [1]
+    assert [r.run_id for r in Warehouse(spark, wh.root).runs().collect()] == [1]
 
 
 def test_rows_that_break_a_key_or_reference_publish_nothing(spark):
@@ -386,3 +395,31 @@ def test_rows_that_break_a_key_or_reference_publish_nothing(spark):
     wh.publish(replace={"dim_movie": wh.table("dim_movie").unionByName(twice, allowMissingColumns=True)})
     assert J.apply_runs(wh, docs, pages, [1]) == {1: False}
     assert wh.table("fact_movie_daily").count() == 0
+
+
+def test_a_faulty_run_does_not_stop_the_others(spark):
+    def run(r, genre):
+        body = {"id": r, "title": f"M{r}", "popularity": float(r), "genres": [{"id": genre, "name": "G"}]}
+        return landed(spark, [body], run_id=r, day=dt.date(2024, 1, r), start=dt.datetime(2024, 1, r, 3))
+
+    docs = run(1, 5).unionByName(run(2, 6)).unionByName(run(3, 5))
+    pages = _pages(spark, 1, [1])
+    wh = _fresh(spark)
+    # The stored genre 6 is there twice, so only the run that brings it cannot load.
+    wh.publish(replace={"dim_genre": spark.createDataFrame([(6, "G"), (6, "H")], "genre_id bigint, name string")})
+    fact = J.replay_runs(wh, docs, pages)
+    assert sorted(r.movie_id for r in fact.collect()) == [1, 3]
+    assert sorted(tuple(r) for r in wh.runs().collect()) == [(1, True), (2, False), (3, True)]
+    assert sorted(r.genre_id for r in wh.table("dim_genre").collect()) == [5, 6, 6]
+    assert sorted(r.movie_id for r in wh.table("dim_movie").collect()) == [1, 3]
+    version = wh.manifest.version
+    J.replay_runs(wh, docs, pages)
+    assert wh.manifest.version == version
+
+
+def test_many_loads_leave_few_folders_of_finished_runs(spark, monkeypatch):
+    monkeypatch.setattr("reelhouse.plans.warehouse.MOST_RUN_FOLDERS", 3)
+    wh = _fresh(spark)
+    for r in range(8):
+        wh.publish(runs=[r])
+    assert len(wh.manifest.run_paths) <= 3 and sorted(r.run_id for r in wh.runs().collect()) == list(range(8))
