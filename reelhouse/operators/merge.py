@@ -10,6 +10,7 @@ that one batch may hold several runs applied in start order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -210,3 +211,33 @@ def cascade_delete(tables: Mapping[str, DataFrame], keys: DataFrame, parent: str
             raise ValueError(f"{', '.join(used)} still refer to some of the days")
         children = []
     return {n: df.join(doomed, key, "left_anti") if n in (parent, *children) else df for n, df in tables.items()}
+
+
+def delete_members(tables: Mapping[str, DataFrame], members: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Deletes members of the dimensions other than movies, and the movie links to them.
+
+    ``members`` has (table_name, key_value), with keys as text.  Returns the reduced
+    tables, and per member its outcome and ``links_removed``: ``absent`` if the table
+    lacks the key, ``refused`` for a day that snapshots use, else ``deleted``.  One
+    refusal does not stop the others.  Movies and snapshots stay as they are.
+    """
+    out, outcomes = dict(tables), []
+    for name in (n for n in WAREHOUSE_TABLES if n in tables and n.startswith("dim_") and n != "dim_movie"):
+        key = WAREHOUSE_TABLES[name].key[0]
+        child = next(n for n, spec in WAREHOUSE_TABLES.items() if any(ref.parent == name for ref in spec.foreign_keys))
+        text = F.col(key).cast("string").alias("key_value")
+        stored = tables[name].select(text, key).distinct()
+        wanted = members.filter(F.col("table_name") == name).select("key_value").distinct().join(stored, "key_value", "left")
+        uses = (tables[child].join(wanted.select(key), key, "left_semi").groupBy(text).agg(F.count(F.lit(1)).alias("uses"))
+                if child in tables else wanted.select("key_value", F.lit(0).alias("uses")))
+        outcome = F.when(F.col(key).isNull(), "absent")
+        if name == "dim_date":
+            outcome = outcome.when(F.col("uses") > 0, "refused")
+        judged = wanted.join(uses, "key_value", "left").withColumn("outcome", outcome.otherwise("deleted"))
+        doomed = judged.filter("outcome = 'deleted'").select(key)
+        for n in (name,) if name == "dim_date" else (name, child):
+            if n in tables:
+                out[n] = out[n].join(doomed, key, "left_anti")
+        links = F.when((F.col("outcome") == "deleted") & F.lit(name != "dim_date"), F.coalesce("uses", F.lit(0))).otherwise(0)
+        outcomes.append(judged.select(F.lit(name).alias("table_name"), "key_value", "outcome", links.cast("bigint").alias("links_removed")))
+    return out, reduce(DataFrame.unionByName, outcomes)

@@ -22,6 +22,7 @@ from reelhouse.operators import dates as D
 from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators import quality as Q
+from reelhouse.operators.repair import repair_tables
 from reelhouse.plans import history as H
 from reelhouse.plans import jobs as J
 from reelhouse.plans import reports as R
@@ -67,11 +68,17 @@ def default_run(spark: SparkSession, folder: str) -> tuple[int, object]:
     return int(row["run_id"]), row["run_started_at"]
 
 
-def default_continent(spark: SparkSession, folder: str) -> str | None:
-    """The top-ranked known continent, the dashboard's first drill-down choice."""
-    ranking = R.continent_ranking(R.continent_popularity(_country_rows(spark, folder)))
-    rows = ranking.filter(F.col("rank") == 1).select("continent").collect()
-    return rows[0][0] if rows else None
+def _drilldown(spark: SparkSession, folder: str, continent: str | None) -> tuple[DataFrame, str | None]:
+    """The drill-down rows and the continent to show, by default the top-ranked one.
+
+    Without a given continent the rows are written first, so that the ranking and
+    the drill-down share one pass over the facts."""
+    rows = _country_rows(spark, folder, with_title=True)
+    if continent is None:
+        rows = J.checkpointed(rows)
+        first = R.continent_ranking(R.continent_popularity(rows)).filter(F.col("rank") == 1).first()
+        continent = first and first["continent"]
+    return rows, continent
 
 
 def default_anchor(spark: SparkSession, folder: str):
@@ -330,6 +337,20 @@ def has_data(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(found,)], "has_data boolean")
 
 
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Repairs the stored tables so that every check passes, and lists the removed rows by key.
+
+    The removed rows are written to a quarantine with their reason, then the repaired
+    tables are published together."""
+    wh = _fresh_warehouse(spark, folder)
+    repaired, removed = repair_tables({n: wh.table(n) for n in Q.CHECKED_TABLES}, keep=J.checkpointed)
+    quarantine = f"{wh.root}/quarantine"
+    removed.write.parquet(quarantine)
+    wh.publish(replace=repaired)
+    return (spark.read.parquet(quarantine).groupBy("table_name", "key_value", "reason")
+            .agg(F.sum("copies").cast("bigint").alias("rows_removed")))
+
+
 # -- calendar ------------------------------------------------------------------------
 
 def extend_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,8 +386,7 @@ def join_drilldown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_drilldown_rows(spark: SparkSession, folder: str, continent: str | None = None) -> DataFrame:
-    continent = default_continent(spark, folder) if continent is None else continent
-    return R.distinct_drilldown_rows(_country_rows(spark, folder, True), continent)
+    return R.distinct_drilldown_rows(*_drilldown(spark, folder, continent))
 
 
 def kpi_movie_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,8 +430,7 @@ def continent_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_movies_in_continent(spark: SparkSession, folder: str, continent: str | None = None) -> DataFrame:
-    continent = default_continent(spark, folder) if continent is None else continent
-    return R.top_movies_in_continent(_country_rows(spark, folder, True), continent)
+    return R.top_movies_in_continent(*_drilldown(spark, folder, continent))
 
 
 def top_movies_per_continent(spark: SparkSession, folder: str) -> DataFrame:
@@ -519,7 +538,7 @@ def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     W.init_warehouse(spark, wh.root, snapshot_dir=folder)
     W.register_views(spark, wh.tables())
     return spark.createDataFrame(
-        W.table_columns(wh.tables()),
+        W.table_columns(wh),
         "table_name string, column_name string, data_type string, key_position int, required boolean")
 
 
@@ -576,6 +595,50 @@ def build_dim_language(spark: SparkSession, folder: str) -> DataFrame:
     return _history_dimension(spark, folder, "dim_language", "language", "iso_639_1", "string", ["name"])
 
 
+def delete_members(spark: SparkSession, folder: str, members: DataFrame | None = None) -> DataFrame:
+    """Deletes dimension members with their links and tells each one's outcome.
+
+    ``members`` has (table_name, key_value); by default the first and the last key of
+    each table.  Companies, languages and their links come from all publishable runs."""
+    wh = _fresh_warehouse(spark, folder)
+    docs = J.checkpointed(J.batch_documents(table(spark, folder, "movie_docs")))
+    good = J.publishable_runs(docs, table(spark, folder, "discover_pages")).filter("publishable").select("run_id")
+    docs = docs.join(good, "run_id", "left_semi")
+    firsts = J.checkpointed(M.first_dimension_rows(N.dimension_elements(docs, J.ORDER_KEEP[:-1])))
+    wh.publish(
+        replace={"dim_date": extend_dim_date(spark, folder),
+                 "dim_company": M.upsert_named_dimension(wh.table("dim_company"), firsts, "company", "company_id", "bigint",
+                                                         ["name", "origin_country"]),
+                 "dim_language": M.upsert_named_dimension(wh.table("dim_language"), firsts, "language", "iso_639_1", "string", ["name"])},
+        append={N.LINK_TABLES[dim]: N.bridge_pairs(docs, dim, keep=[]) for dim in ("company", "language")})
+    tables = wh.tables()
+    if members is None:
+        names = ("dim_genre", "dim_company", "dim_country", "dim_language", "dim_date")
+        keys = {n: F.col(W.WAREHOUSE_TABLES[n].key[0]) for n in names}
+        ends = [tables[n].agg(F.explode(F.array(F.min(k).cast("string"), F.max(k).cast("string"))).alias("key_value"))
+                .select(F.lit(n).alias("table_name"), "key_value") for n, k in keys.items()]
+        members = reduce(DataFrame.unionByName, ends).filter("key_value IS NOT NULL").distinct()
+    reduced, outcomes = M.delete_members(tables, J.checkpointed(members))
+    outcomes = J.checkpointed(outcomes)
+    wh.publish(replace={n: df for n, df in reduced.items() if df is not tables[n]})
+    return outcomes
+
+
+def compact_warehouse(spark: SparkSession, folder: str, loads: int = 5) -> DataFrame:
+    """Adds the links of the newest daily runs one load at a time, then merges what that left behind.
+
+    Lists each table's folders before and after."""
+    wh = _fresh_warehouse(spark, folder)
+    movie_docs = table(spark, folder, "movie_docs")
+    runs = [r.run_id for r in movie_docs.filter("run_kind = 'daily'").groupBy("run_id").agg(F.min("run_started_at").alias("s"))
+            .orderBy(F.desc("s"), F.desc("run_id")).limit(loads).collect()]
+    docs = J.checkpointed(J.batch_documents(movie_docs, runs))
+    for run_id in reversed(runs):
+        batch = docs.filter(F.col("run_id") == run_id)
+        wh.publish(append={name: M.unseen_rows(wh.table(name), N.bridge_pairs(batch, dim, keep=[])) for dim, name in N.LINK_TABLES.items()})
+    return wh.compact()
+
+
 # -- streaming -----------------------------------------------------------------------
 
 def stream_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:

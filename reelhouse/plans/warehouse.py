@@ -99,6 +99,7 @@ class Warehouse:
         self.write_threads = write_threads
         self.root = root.rstrip("/")
         self.manifest = self._newest_manifest()
+        self.made: set[str] = set()
 
     # -- manifests --------------------------------------------------------------
     def _manifest_path(self, version: int) -> str:
@@ -166,7 +167,17 @@ class Warehouse:
 
     # -- writing ----------------------------------------------------------------
     def _new_folder(self, name: str) -> str:
-        return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        self.made.add(path)
+        return path
+
+    def _remove(self, path: str) -> bool:
+        """Removes a folder that this object has written; others are left alone."""
+        if path not in self.made:
+            return False
+        fs, p = _fs(self.spark, path)
+        self.made.discard(path)
+        return bool(fs.delete(p, True))
 
     def _write(self, name: str, df: DataFrame) -> str:
         path = self._new_folder(name)
@@ -193,7 +204,7 @@ class Warehouse:
         if it returns false, nothing is published, the new folders are removed, and
         the result is None.
         """
-        m = self.manifest.next()
+        m, made_before = self.manifest.next(), set(self.made)
         # The writes are independent Spark jobs; they run concurrently and the
         # manifest is committed only after every one has finished.
         tasks = [("replace", name, df) for name, df in (replace or {}).items()]
@@ -227,14 +238,37 @@ class Warehouse:
             rows = {name: self.spark.read.schema(WAREHOUSE_TABLES[name].schema).parquet(*paths)
                     for name, paths in folders.items() if paths}
             if not check(rows, {name: self.table(name, m) for name in WAREHOUSE_TABLES}):
-                for _, _, result in written:
-                    for path in result.values() if isinstance(result, dict) else [result]:
-                        fs, p = _fs(self.spark, path)
-                        fs.delete(p, True)
+                for path in self.made - made_before:
+                    self._remove(path)
                 return None
         self._commit(m)
         return m
 
+    def compact(self, most_folders: int = 1) -> DataFrame:
+        """Merges tables that loads have spread over more than ``most_folders`` folders.
+
+        Rows stay as they are, repeats included.  Then the folders of earlier versions
+        that this object has written are removed; readers of those versions must have
+        ended.  Folders of other runs are left and listed.  The daily fact keeps
+        its folder for each day, which loads rewrite whole.
+
+        Returns (table_name, folders_before, folders_after, removed, left).
+        """
+        before = {name: len(paths) for name, paths in self.manifest.paths.items()}
+        spread = [name for name, n in before.items() if n > most_folders and name != FACT]
+        if spread:
+            self.publish(replace={name: self.table(name).hint("rebalance") for name in spread})
+        used = {path for paths in self.manifest.paths.values() for path in paths} | set(self.manifest.run_paths)
+        used |= {path.rsplit("/day=", 1)[0] for path in self.manifest.fact_days.values()}
+        rows = []
+        for name in WAREHOUSE_TABLES:
+            fs, p = _fs(self.spark, f"{self.root}/data/{name}")
+            stored = [f"{self.root}/data/{name}/{s.getPath().getName()}" for s in fs.listStatus(p)] if fs.exists(p) else []
+            old = [path for path in stored if path not in used]
+            removed = sum(self._remove(path) for path in old)
+            rows.append((name, before.get(name, 0), len(self.manifest.paths.get(name, [])), removed, len(old) - removed))
+        return self.spark.createDataFrame(rows, "table_name string, folders_before int, folders_after int, removed int, left int")
+
     def _write_task(self, kind: str, name: str, df: DataFrame):
         if kind == "runs":
             path = self._new_folder(name)
@@ -295,11 +329,17 @@ def init_warehouse(spark: SparkSession, root: str, snapshot_dir: str | None = No
     return wh
 
 
-def table_columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str, int | None, bool]]:
-    """(table_name, column_name, data_type, key_position, required) for every column of the tables."""
+def table_columns(wh: Warehouse) -> list[tuple[str, str, str, int | None, bool]]:
+    """(table_name, column_name, data_type, key_position, required) for every column of the tables.
+
+    Stored files tell their own columns and types, also where these differ from the
+    declared ones; declared columns that the files lack follow.
+    """
     rows = []
     for name, spec in WAREHOUSE_TABLES.items():
-        for f in tables[name].schema.fields:
+        paths = wh.manifest.paths.get(name)
+        stored = wh.spark.read.parquet(*paths).schema.fields if paths else []
+        for f in stored + [f for f in spec.schema.fields if f.name not in {s.name for s in stored}]:
             pos = spec.key.index(f.name) + 1 if f.name in spec.key else None
             rows.append((name, f.name, f.dataType.simpleString(), pos, f.name in spec.required))
     return rows
