@@ -26,6 +26,7 @@ from reelhouse.operators.repair import repair_tables
 from reelhouse.plans import history as H
 from reelhouse.plans import jobs as J
 from reelhouse.plans import reports as R
+from reelhouse.plans import totals
 from reelhouse.plans import warehouse as W
 from reelhouse.sources import landed as L
 from reelhouse.sources import listing as P
@@ -499,6 +500,16 @@ def refresh_movie_latest(spark: SparkSession, folder: str, run_id: int | None =
     return R.with_titles(spark.read.parquet(after), wh.table("dim_movie"))
 
 
+def refresh_popularity_totals(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:
+    """The popularity totals per genre and continent after one run is loaded onto stored ones."""
+    run_id, run_time, days = _run_params(spark, folder, run_id, run_time)
+    checkpoint_root(spark)
+    wh = _fresh_warehouse(spark, folder)
+    totals.store_totals(wh)
+    J.apply_runs(wh, table(spark, folder, "movie_docs"), table(spark, folder, "discover_pages"), [run_id], run_time, days=days)
+    return totals.popularity_totals(wh)
+
+
 # -- history -------------------------------------------------------------------------
 
 def genre_trend(spark: SparkSession, folder: str) -> DataFrame:

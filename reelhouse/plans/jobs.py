@@ -24,6 +24,7 @@ from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators.dates import extend_dim_date
 from reelhouse.operators.quality import orphans
+from reelhouse.plans.totals import refresher
 from reelhouse.plans.warehouse import FACT, Warehouse
 from reelhouse.schemas import WAREHOUSE_TABLES
 from reelhouse.sources.landed import decode_bodies, documents, request_outcomes
@@ -245,7 +246,7 @@ def publish_checked(wh: Warehouse, batch: MergedBatch, runs: DataFrame | Sequenc
         return batch.faults.isEmpty()
 
     return wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, runs=runs,
-                      check=passes) is not None
+                      check=passes, derive=refresher(wh, batch.snapshots)) is not None
 
 
 def load_runs(wh: Warehouse, docs: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -312,7 +313,7 @@ def load_continents(wh: Warehouse, lookup: DataFrame) -> DataFrame:
     countries = wh.table("dim_country")
     summary = M.enrichment_summary(countries, clean).checkpoint()
     if clean.limit(1).count() > 0:
-        wh.publish(replace={"dim_country": M.enrich_continent(countries, clean)})
+        wh.publish(replace={"dim_country": M.enrich_continent(countries, clean)}, derive=refresher(wh))
     return summary
 
 

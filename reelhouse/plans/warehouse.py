@@ -133,22 +133,26 @@ class Warehouse:
         replaced = reader.parquet(*sorted(set(manifest.fact_days.values())))
         return kept.unionByName(replaced)
 
-    def fact_for_days(self, days) -> DataFrame:
+    def derived(self, name: str) -> DataFrame:
+        """A stored result that publishes keep next to the tables."""
+        return self.spark.read.parquet(*self.manifest.paths[name])
+
+    def fact_for_days(self, days, manifest: Manifest | None = None) -> DataFrame:
         """The fact rows of the given snapshot days only, reading only their files.
 
         Days stored in their own folders are read from those; the others come
         from the base files with a pushed-down day filter.
         """
-        spec = WAREHOUSE_TABLES[FACT]
+        spec, manifest = WAREHOUSE_TABLES[FACT], manifest or self.manifest
         reader = self.spark.read.schema(spec.schema)
         wanted = sorted({d.isoformat() if hasattr(d, "isoformat") else str(d) for d in days})
-        own = sorted({self.manifest.fact_days[d] for d in wanted if d in self.manifest.fact_days})
-        rest = [F.lit(d).cast("date") for d in wanted if d not in self.manifest.fact_days]
+        own = sorted({manifest.fact_days[d] for d in wanted if d in manifest.fact_days})
+        rest = [F.lit(d).cast("date") for d in wanted if d not in manifest.fact_days]
         parts = []
         if own:
             parts.append(reader.parquet(*own))
-        if rest and self.manifest.paths.get(FACT):
-            parts.append(reader.parquet(*self.manifest.paths[FACT]).filter(F.col("date_id").isin(*rest)))
+        if rest and manifest.paths.get(FACT):
+            parts.append(reader.parquet(*manifest.paths[FACT]).filter(F.col("date_id").isin(*rest)))
         if not parts:
             return self.spark.createDataFrame([], spec.schema)
         out = parts[0]
@@ -192,6 +196,7 @@ class Warehouse:
         fact_days: DataFrame | None = None,
         runs: DataFrame | Sequence[int] | None = None,
         check: Callable[[dict[str, DataFrame], dict[str, DataFrame]], bool] | None = None,
+        derive: Callable[[dict[str, DataFrame], dict[str, DataFrame], Manifest], dict[str, tuple[DataFrame, bool]]] | None = None,
     ) -> Manifest | None:
         """Writes new folders and publishes them together in one new manifest.
 
@@ -202,7 +207,10 @@ class Warehouse:
         published runs.  Nothing is visible until the manifest is in place.
         ``check`` gets the rows written per table and the tables as they would be;
         if it returns false, nothing is published, the new folders are removed, and
-        the result is None.
+        the result is None.  ``derive`` gets the tables before and after and the new
+        manifest; the results it returns by name are published with them, in place of
+        the stored ones or, with True, added to them.  Stored results that a change of
+        the tables would leave behind are dropped.
         """
         m, made_before = self.manifest.next(), set(self.made)
         # The writes are independent Spark jobs; they run concurrently and the
@@ -241,6 +249,14 @@ class Warehouse:
                 for path in self.made - made_before:
                     self._remove(path)
                 return None
+        if derive is not None:
+            after = {name: self.table(name, m) for name in WAREHOUSE_TABLES}
+            for name, (df, added) in derive(self.tables(), after, m).items():
+                path = self._new_folder(name)
+                df.write.parquet(path)
+                m.paths[name] = [*(m.paths[name] if added else []), path]
+        elif replace or append or fact_days is not None:
+            m.paths = {name: paths for name, paths in m.paths.items() if name in WAREHOUSE_TABLES}
         self._commit(m)
         return m
 
@@ -255,9 +271,9 @@ class Warehouse:
         Returns (table_name, folders_before, folders_after, removed, left).
         """
         before = {name: len(paths) for name, paths in self.manifest.paths.items()}
-        spread = [name for name, n in before.items() if n > most_folders and name != FACT]
+        spread = [name for name in WAREHOUSE_TABLES if before.get(name, 0) > most_folders and name != FACT]
         if spread:
-            self.publish(replace={name: self.table(name).hint("rebalance") for name in spread})
+            self.publish(replace={name: self.table(name).hint("rebalance") for name in spread}, derive=lambda *_: {})
         used = {path for paths in self.manifest.paths.values() for path in paths} | set(self.manifest.run_paths)
         used |= {path.rsplit("/day=", 1)[0] for path in self.manifest.fact_days.values()}
         rows = []
