@@ -152,21 +152,24 @@ class MergedBatch:
     fact_days: DataFrame
     firsts: DataFrame
     snapshots: DataFrame
+    buckets: dict[str, DataFrame]
     faults: DataFrame | None = None
 
 
-def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None) -> MergedBatch:
+def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, wh: Warehouse | None = None) -> MergedBatch:
     """Merges a batch of usable documents (with ``run_time``) into the warehouse tables.
 
-    ``fact_of_days`` reads the stored fact rows of a list of days; with it, only
-    the batch's snapshot days are read instead of the whole history.  Links
+    With ``wh``, only the batch's snapshot days are read instead of the whole
+    history, and of large dimensions only the buckets that hold its keys.  Links
     are compared only with the stored links of the batch's movies.
     """
-
     movie_rows = N.project_movie(docs, ORDER_KEEP)
     src = M.movie_source(movie_rows)
     elements = N.dimension_elements(docs, ORDER_KEEP[:-1])
     firsts = M.first_dimension_rows(elements)
+    companies = firsts.filter("dim = 'company'").select(F.col("key").cast("bigint").alias("company_id"))
+    parts = {name: wh.buckets_with(name, keys) if wh else None for name, keys in (("dim_movie", src), ("dim_company", companies))}
+    tables = tables | {name: df for name, df in parts.items() if df is not None}
     replace = {
         "dim_movie": M.upsert_movies(tables["dim_movie"], src),
         "dim_genre": M.upsert_named_dimension(tables["dim_genre"], firsts, "genre", "genre_id", "bigint", ["name"]),
@@ -188,14 +191,15 @@ def merge_batch(tables: dict[str, DataFrame], docs: DataFrame, fact_of_days=None
         stored = tables[table].select("movie_id", key).join(batch_movies, "movie_id", "left_semi")
         append[table] = M.unseen_rows(stored, pairs.select("movie_id", key))
     fact_rows = N.project_fact(docs, ORDER_KEEP)
-    if fact_of_days is not None:
+    if wh is not None:
         days = [r[0] for r in docs.select("snapshot_date").distinct().collect()]
-        stored_fact = fact_of_days(days)
+        stored_fact = wh.fact_for_days(days)
     else:
         stored_fact = tables[FACT]
     day_rows = M.load_daily_snapshot(stored_fact, fact_rows)
     snapshots = fact_rows.select("date_id", "movie_id").distinct()
-    return MergedBatch(replace, append, day_rows, firsts, snapshots)
+    buckets = {name: replace.pop(name) for name, df in parts.items() if df is not None}
+    return MergedBatch(replace, append, day_rows, firsts, snapshots, buckets)
 
 
 def row_violations(batch: MergedBatch, written: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
@@ -245,7 +249,7 @@ def publish_checked(wh: Warehouse, batch: MergedBatch, runs: DataFrame | Sequenc
         batch.faults = checkpointed(row_violations(batch, written, tables))
         return batch.faults.isEmpty()
 
-    return wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, runs=runs,
+    return wh.publish(replace=batch.replace, append=batch.append, fact_days=batch.fact_days, buckets=batch.buckets, runs=runs,
                       check=passes, derive=refresher(wh, batch.snapshots)) is not None
 
 
@@ -261,7 +265,7 @@ def load_runs(wh: Warehouse, docs: DataFrame, pages: DataFrame, runs: DataFrame)
                           .select("run_id", F.coalesce("publishable", F.lit(True)).alias("published")))
     while not status.filter("published").isEmpty():
         good = docs.join(status.filter("published"), "run_id", "left_semi")
-        batch = merge_batch(wh.tables(), good, wh.fact_for_days)
+        batch = merge_batch(wh.tables(), good, wh)
         if publish_checked(wh, batch, status):
             return status
         blamed = checkpointed(runs_at_fault(batch.faults, good).withColumn("blamed", F.lit(True)))

@@ -8,9 +8,11 @@ all.  Manifests are numbered and never overwritten; publishing creates the
 next number by an atomic rename, which fails if another writer got there
 first.
 
-Three table layouts keep each load's writes proportional to its batch:
+These layouts keep each load's writes proportional to its batch:
 
-* dimensions are rewritten whole (one folder);
+* dimensions are rewritten whole (one folder), except that movies and companies,
+  which grow without end, are stored in buckets of their keys once they are large,
+  and a load writes only the buckets it touches;
 * bridges only ever grow, so a load appends one folder of unseen links;
 * the daily fact is stored by day: a load writes the days it touches and
   the manifest repoints those days, leaving every other day's files alone.
@@ -27,13 +29,16 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.schemas import STORED_TABLES, WAREHOUSE_TABLES
 
 MANIFEST_DIR = "_manifests"
 FACT = "fact_movie_daily"
+# Dimensions that grow with the data; from two times BUCKET_ROWS rows they are stored in buckets.
+GROWING = ("dim_movie", "dim_company")
+BUCKET_ROWS = 1_000_000
 RUNS_SCHEMA = "run_id bigint, published boolean"
 # Folders of finished runs that a manifest lists before they are merged into one.
 MOST_RUN_FOLDERS = 50
@@ -68,15 +73,23 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def bucket_of(name: str, buckets: int) -> Column:
+    """The bucket of a dimension row, from its key."""
+    return F.pmod(F.xxhash64(WAREHOUSE_TABLES[name].key[0]), F.lit(buckets)).cast("int")
+
+
 @dataclass
 class Manifest:
-    """Where each table's files are: ``paths`` per table, the fact's day folders, and
-    the folders that record finished runs."""
+    """Where each table's files are: ``paths`` per table, the fact's day folders, the
+    folders that record finished runs, and for dimensions in buckets their number and
+    the folders of those that loads have written."""
 
     version: int = 0
     paths: dict[str, list[str]] = field(default_factory=dict)
     fact_days: dict[str, str] = field(default_factory=dict)
     run_paths: list[str] = field(default_factory=list)
+    bucket_counts: dict[str, int] = field(default_factory=dict)
+    buckets: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(vars(self), sort_keys=True)
@@ -84,7 +97,7 @@ class Manifest:
     def next(self) -> "Manifest":
         """A copy with the next version number, to be changed."""
         return Manifest(self.version + 1, {k: list(v) for k, v in self.paths.items()}, dict(self.fact_days),
-                        list(self.run_paths))
+                        list(self.run_paths), dict(self.bucket_counts), {k: dict(v) for k, v in self.buckets.items()})
 
     @staticmethod
     def from_json(text: str) -> "Manifest":
@@ -126,6 +139,9 @@ class Warehouse:
         paths = manifest.paths.get(name, [])
         reader = self.spark.read.schema(spec.schema)
         base = reader.parquet(*paths) if paths else self.spark.createDataFrame([], spec.schema)
+        if own := manifest.buckets.get(name):
+            rest = base.filter(~bucket_of(name, manifest.bucket_counts[name]).isin([int(b) for b in own]))
+            return rest.unionByName(reader.parquet(*sorted(own.values())))
         if name != FACT or not manifest.fact_days:
             return base
         days = [F.lit(d).cast("date") for d in sorted(manifest.fact_days)]
@@ -160,6 +176,21 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def buckets_with(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """The rows of a growing dimension that share a bucket with the given keys, or None
+        while the table is small enough to be written whole."""
+        n = self.manifest.bucket_counts.get(name) or self.table(name).count() // BUCKET_ROWS
+        if n < 2:
+            return None
+        self.manifest.bucket_counts[name] = n
+        touched = [r[0] for r in keys.select(bucket_of(name, n)).distinct().collect()]
+        own = self.manifest.buckets.get(name, {})
+        reader = self.spark.read.schema(WAREHOUSE_TABLES[name].schema)
+        rest = [b for b in touched if str(b) not in own]
+        base = reader.parquet(*self.manifest.paths[name]).filter(bucket_of(name, n).isin(rest))
+        written = [own[str(b)] for b in touched if str(b) in own]
+        return base.unionByName(reader.parquet(*written)) if written else base
+
     def runs(self) -> DataFrame:
         """The finished runs: (run_id, published), where a run that could not publish is false."""
         if not self.manifest.run_paths:
@@ -194,6 +225,7 @@ class Warehouse:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         fact_days: DataFrame | None = None,
+        buckets: Mapping[str, DataFrame] | None = None,
         runs: DataFrame | Sequence[int] | None = None,
         check: Callable[[dict[str, DataFrame], dict[str, DataFrame]], bool] | None = None,
         derive: Callable[[dict[str, DataFrame], dict[str, DataFrame], Manifest], dict[str, tuple[DataFrame, bool]]] | None = None,
@@ -202,7 +234,8 @@ class Warehouse:
 
         ``replace`` tables are rewritten whole (the fact too, when a change
         touches every day), ``append`` tables get one more folder, and
-        ``fact_days`` holds complete rows of the days it touches.
+        ``fact_days`` holds complete rows of the days it touches, and ``buckets`` those of
+        the buckets that ``buckets_with`` gave, merged.
         ``runs`` are recorded as finished: (run_id, published), or the ids of
         published runs.  Nothing is visible until the manifest is in place.
         ``check`` gets the rows written per table and the tables as they would be;
@@ -219,6 +252,7 @@ class Warehouse:
         tasks += [("append", name, df) for name, df in (append or {}).items()]
         if fact_days is not None:
             tasks.append(("days", FACT, fact_days))
+        tasks += [("buckets", name, df) for name, df in (buckets or {}).items()]
         if runs is not None:
             if not isinstance(runs, DataFrame):
                 runs = self.spark.createDataFrame([(int(r), True) for r in runs], RUNS_SCHEMA)
@@ -231,6 +265,8 @@ class Warehouse:
         for kind, name, result in written:
             if kind == "replace":
                 m.paths[name] = [result]
+                m.buckets.pop(name, None)
+                m.bucket_counts.pop(name, None)
                 if name == FACT:
                     m.fact_days = {}
             elif kind == "append":
@@ -238,10 +274,12 @@ class Warehouse:
                 m.paths[name].append(result)
             elif kind == "runs":
                 m.run_paths.append(result)
+            elif kind == "buckets":
+                m.buckets.setdefault(name, {}).update(result)
             else:
                 m.fact_days.update(result)
         if check is not None:
-            folders = {name: sorted(result.values()) if kind == "days" else [result]
+            folders = {name: sorted(result.values()) if isinstance(result, dict) else [result]
                        for kind, name, result in written if kind != "runs"}
             rows = {name: self.spark.read.schema(WAREHOUSE_TABLES[name].schema).parquet(*paths)
                     for name, paths in folders.items() if paths}
@@ -255,7 +293,7 @@ class Warehouse:
                 path = self._new_folder(name)
                 df.write.parquet(path)
                 m.paths[name] = [*(m.paths[name] if added else []), path]
-        elif replace or append or fact_days is not None:
+        elif replace or append or buckets or fact_days is not None:
             m.paths = {name: paths for name, paths in m.paths.items() if name in WAREHOUSE_TABLES}
         self._commit(m)
         return m
@@ -275,7 +313,7 @@ class Warehouse:
         if spread:
             self.publish(replace={name: self.table(name).hint("rebalance") for name in spread}, derive=lambda *_: {})
         used = {path for paths in self.manifest.paths.values() for path in paths} | set(self.manifest.run_paths)
-        used |= {path.rsplit("/day=", 1)[0] for path in self.manifest.fact_days.values()}
+        used |= {path.rsplit("/", 1)[0] for parts in (self.manifest.fact_days, *self.manifest.buckets.values()) for path in parts.values()}
         rows = []
         for name in WAREHOUSE_TABLES:
             fs, p = _fs(self.spark, f"{self.root}/data/{name}")
@@ -290,23 +328,19 @@ class Warehouse:
             path = self._new_folder(name)
             df.hint("rebalance").write.parquet(path)
             return path
-        if kind != "days":
+        if kind not in ("days", "buckets"):
             return self._write(name, df)
-        path = self._new_folder(FACT)
-        spec = WAREHOUSE_TABLES[FACT]
+        path = self._new_folder(name)
+        spec = WAREHOUSE_TABLES[name]
         rows = df.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
-        # One sub-folder per day (the rows keep their date_id), so the
-        # manifest can repoint single days.  Rebalancing lets adaptive execution
-        # spread a large day over several tasks.
-        (rows.withColumn("day", F.date_format("date_id", "yyyy-MM-dd"))
-         .hint("rebalance", "day").write.partitionBy("day").parquet(path))
+        # One sub-folder per day or bucket (the rows keep their columns), so the
+        # manifest can repoint single ones.  Rebalancing lets adaptive execution
+        # spread a large part over several tasks.
+        part = F.date_format("date_id", "yyyy-MM-dd") if kind == "days" else bucket_of(name, self.manifest.bucket_counts[name])
+        rows.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
         fs, p = _fs(self.spark, path)
-        days = {}
-        for status in fs.listStatus(p):
-            folder = status.getPath().getName()
-            if status.isDirectory() and folder.startswith("day="):
-                days[folder[len("day="):]] = f"{path}/{folder}"
-        return days
+        folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return {folder.removeprefix("_part="): f"{path}/{folder}" for folder in folders if folder.startswith("_part=")}
 
     def _commit(self, m: Manifest) -> None:
         final = self._manifest_path(m.version)

@@ -99,3 +99,27 @@ def test_stored_columns_show_in_the_table_list(spark):
     assert [c[1:] for c in columns if c[0] == "dim_genre"] == [
         ("genre_id", "int", 1, True), ("name", "string", None, True), ("weight", "double", None, False)]
     assert [c[1] for c in columns if c[0] == "dim_country"] == ["iso_3166_1", "name", "continent"]
+
+
+def test_a_load_writes_only_the_buckets_it_touches(spark, monkeypatch):
+    from test_hand_worked import _pages, landed
+
+    from reelhouse.plans import jobs as J
+
+    monkeypatch.setattr("reelhouse.plans.warehouse.BUCKET_ROWS", 20)
+    movies = [(k, f"M{k}") for k in range(200)]
+    one = init_warehouse(spark, scratch_path(spark, "test-warehouse"))
+    one.publish(replace={"dim_movie": rows_of(spark, "dim_movie", movies)})
+    company = {"id": 4, "name": "Kestrel"}
+    for run, ids in ((1, [3, 500]), (2, [3, 7])):
+        docs = landed(spark, [{"id": k, "title": f"R{run}", "production_companies": [company]} for k in ids], run_id=run)
+        before = dict(one.manifest.buckets.get("dim_movie", {}))
+        assert J.apply_runs(one, docs, _pages(spark, run, ids), [run]) == {run: True}
+        changed = {b for b, path in one.manifest.buckets["dim_movie"].items() if before.get(b) != path}
+        assert 1 <= len(changed) <= 2 and len(one.manifest.paths["dim_movie"]) == 1
+    assert one.manifest.bucket_counts == {"dim_movie": 10}
+    got = {r.movie_id: r.title for r in one.table("dim_movie").collect()}
+    assert got == dict(movies) | {3: "R2", 7: "R2", 500: "R1"} and one.table("dim_movie").count() == 201
+    # The same after the buckets were written whole again.
+    one.publish(replace={"dim_movie": one.table("dim_movie")})
+    assert not one.manifest.buckets and one.table("dim_movie").count() == 201
