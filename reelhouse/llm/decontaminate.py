@@ -85,6 +85,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark window occurs, in the columns given."""
-    leaked = find_leaks(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The documents in which no benchmark window occurs, in the columns given.
+
+    Each row is judged by its own text, also where ids are null or shared.
+    """
+    text_key = F.xxhash64("text")
+    keyed = docs.select(F.struct("doc_id", text_key.alias("text_key")).alias("doc_id"), "text")
+    leaked = find_leaks(keyed, benchmark).where("n_hit > 0").select(
+        F.col("doc_id.doc_id").alias("leaked_id"), F.col("doc_id.text_key").alias("leaked_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (text_key == leaked["leaked_key"])
+    return docs.join(leaked, same, "left_anti")

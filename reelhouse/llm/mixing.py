@@ -27,6 +27,10 @@ FEATURES = 2048
 MAX_LABELLED = 4_000
 MAX_STEPS = 30
 CLOSE = 1e-4
+# Of the largest sample that the scarcest domain seems to allow, this much is taken.  Shares
+# overlap, so the whole of it cannot be had without too much of the others.
+ROOM = 0.98
+STEPS_PER_SIZE = 6
 
 
 def tokens(text: str = "text") -> Column:
@@ -70,11 +74,13 @@ def rate_after(steps: list[list[float]], most: float) -> Column:
 
 def fit_rates(shares: DataFrame, domains: list[str], weights: dict[str, float], most: float = 1.0,
               total_tokens: float | None = None) -> DataFrame:
-    """Adds ``rate``, how often to take each document, from 0 to ``most``.
+    """Adds ``rate``, how often to take each document, from 0 to ``most``, and ``on_target``.
 
-    Without ``total_tokens`` the sample is as large as the scarcest domain allows.
-    Domains without a weight get none.  Each domain's error counts in proportion to
-    its size, which makes a step of one the right length.
+    Without ``total_tokens`` the sample is about as large as the scarcest domain
+    allows, and gets smaller while the weights cannot be met.  Domains without a
+    weight get none.  Each domain's error counts in proportion to its size, which
+    makes a step of one the right length.  ``on_target`` tells whether every
+    domain's expected tokens are within ``CLOSE`` of the sample's size.
     """
     wanted = [float(weights.get(name, 0.0)) for name in domains]
     if min(wanted) < 0 or not sum(wanted):
@@ -87,19 +93,22 @@ def fit_rates(shares: DataFrame, domains: list[str], weights: dict[str, float],
 
     mass = totals(F.lit(1.0))
     if not sum(mass):
-        return shares.withColumn("rate", F.lit(min(1.0, most)))
-    size = total_tokens or most * min(m / w for m, w in zip(mass, wanted) if w)
+        return shares.withColumns({"rate": F.lit(min(1.0, most)), "on_target": F.lit(True)})
+    size = total_tokens or ROOM * most * min(m / w for m, w in zip(mass, wanted) if w)
     steps: list[list[float]] = []
-    while len(steps) < MAX_STEPS:
-        gaps = [now - size * weight for now, weight in zip(totals(rate_after(steps, most)), wanted)]
-        if max(map(abs, gaps)) <= CLOSE * size:
-            break
+    while True:
+        now = totals(rate_after(steps, most))
+        if len(steps) % STEPS_PER_SIZE == STEPS_PER_SIZE - 1 and not total_tokens:
+            size *= ROOM
+        gaps = [have - size * weight for have, weight in zip(now, wanted)]
+        on_target = max(map(abs, gaps)) <= CLOSE * size
+        if on_target or len(steps) == MAX_STEPS:
+            return shares.withColumns({"rate": rate_after(steps, most), "on_target": F.lit(on_target)})
         steps.append([gap / m if m else 0.0 for gap, m in zip(gaps, mass)])
-    return shares.withColumn("rate", rate_after(steps, most))
 
 
 def mixing_plan(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], most: float = 1.0) -> DataFrame:
-    """One row per document row: doc_id, n_tokens, domain, share, rate and copies.
+    """One row per document row: doc_id, n_tokens, domain, share, rate, copies and on_target.
 
     ``domain`` is the one with the largest ``share``.  ``copies`` is the rate rounded
     up or down by a hash of the id, so that it is right on average and stays the
@@ -110,13 +119,13 @@ def mixing_plan(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
     kinds = [row.domain for row in labelled.where("domain is not null").select("domain").distinct().limit(2).collect()]
     if len(kinds) < 2:
         return docs.select("doc_id", F.size(tokens()).cast("long").alias("n_tokens"), F.lit(kinds[0] if kinds else None).cast("string").alias("domain"),
-                           F.lit(1.0).alias("share"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+                           F.lit(1.0).alias("share"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), F.lit(False).alias("on_target"))
     shares, domains = domain_shares(docs, labelled)
     rated = fit_rates(written(shares, "shares"), domains, weights, most)
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
     top = F.array_max("shares")
     return rated.select("doc_id", "n_tokens", F.array(*map(F.lit, domains))[(F.array_position("shares", top) - 1).cast("int")].alias("domain"),
-                        top.alias("share"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"))
+                        top.alias("share"), "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies"), "on_target")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -25,7 +25,9 @@ from reelhouse.llm.texts import CONTINUATION, WHITE_SPACE, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = string.punctuation.encode()
-SEPARATORS = re.compile(rb"\s[|>\xc2\xbb\xe2\x80\xa2]+\s")
+# Bars between the entries of a navigation line; a closing guillemet is none where one opens a quotation.
+SEPARATORS = re.compile(r"\s(?:[|>]|»|•)+\s".encode())
+OPENING_QUOTE = "«".encode()
 # Phrases of site furniture; a short line holding one of them is boilerplate.
 BOILERPLATE = re.compile(
     rb"(?i)all rights reserved|cookie policy|accept (all )?cookies|privacy policy|terms of (use|service)"
@@ -39,7 +41,8 @@ class LineRules:
 
     ``max_punctuation`` is the share of a line's characters that may be ASCII
     punctuation, for lines of at least ``judged_words`` words.  A line with
-    ``min_separators`` bars between its entries is navigation.  Boilerplate
+    ``min_separators`` bars between entries of up to ``entry_words`` words on average
+    is navigation.  Boilerplate
     phrases count in lines of up to ``boilerplate_words`` words.  A document is
     rejected if its removed lines held more than ``max_lost`` of its word
     characters, if it has fewer than ``min_words`` words, or if more than
@@ -49,6 +52,7 @@ class LineRules:
     max_punctuation: float = 0.15
     judged_words: int = 5
     min_separators: int = 3
+    entry_words: int = 4
     boilerplate_words: int = 20
     max_lost: float = 0.3
     min_words: int = 50
@@ -64,7 +68,8 @@ def failing_rule(line: bytes, rules: LineRules) -> str | None:
         letters = len(line.translate(None, WHITE_SPACE))
         if letters - len(line.translate(None, PUNCTUATION + WHITE_SPACE)) > rules.max_punctuation * letters:
             return "punctuation"
-    if len(SEPARATORS.findall(line)) >= rules.min_separators:
+    bars = len(SEPARATORS.findall(line)) if OPENING_QUOTE not in line else 0
+    if bars >= rules.min_separators and words - bars <= rules.entry_words * (bars + 1):
         return "navigation"
     if words <= rules.boilerplate_words and BOILERPLATE.search(line):
         return "boilerplate"
