@@ -10,7 +10,7 @@ from reelhouse.plans import jobs
 from reelhouse.plans.warehouse import init_warehouse
 from reelhouse.session import scratch_path
 from reelhouse.sources.fetch import FetchPolicy, Response, http_transport
-from reelhouse.sources.ingest import land_run
+from reelhouse.sources.ingest import land_run, landed_outcomes
 
 NO_WAIT = FetchPolicy(pause_ms=0, backoff_initial_s=0.0, backoff_max_s=0.0, jitter_s=0.0)
 LISTED = {1: [41, 40], 2: [40, None, 42]}
@@ -48,6 +48,8 @@ def test_a_fetched_run_can_be_loaded(spark):
                                                 (2, 1, 503, None, None), (2, 2, 200, 2, [40, None, 42])]
     assert sorted((r.requested_id, r.attempt, r.http_status) for r in docs.collect()) == [
         (40, 1, 200), (41, 1, 200), *((42, n, 404) for n in range(1, 6))]
+    assert [tuple(r)[1:7] for r in landed_outcomes(docs, pages).orderBy("ord").collect()] == [
+        (1, 41, 1, 200, True, "Film 41"), (2, 40, 1, 200, True, "Film 40"), (3, 42, 5, 404, False, None)]
     wh = init_warehouse(spark, scratch_path(spark, "warehouse"))
     loaded = jobs.load_movies(wh, docs, pages, 9, None).first()
     assert (loaded.movies, loaded.genres, loaded.published) == (2, 1, True)
