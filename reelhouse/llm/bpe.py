@@ -30,9 +30,9 @@ from reelhouse.llm.texts import text_bytes
 
 VOCABULARY = "word_bpe_49k.json"
 # Encoded pieces that a task remembers; with more, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 # Texts whose new pieces are merged together.
-TOGETHER = 1_000
+TOGETHER = 500
 # For printable Latin letters, digits and signs these normalisers do no more than lower-case.
 LATIN = "\u0250"  # the first character beyond
 LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
