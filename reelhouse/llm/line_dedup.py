@@ -130,9 +130,11 @@ class LineIndex:
         arrived.join(held, ["line_key", "doc_id"], "left_anti").write.parquet(f"{made.path}/fresh")
         fresh = made._table("fresh", "line_key binary, doc_id long")
         self.references.unionByName(fresh).write.parquet(f"{made.path}/references")
-        (self.counts.unionByName(_counted(fresh)).groupBy("line_key")
-         .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
-         .write.parquet(f"{made.path}/counts"))
+        # Keys that the filters call new are counted by themselves; only the others are merged.
+        merged = (self.counts.join(maybe, "line_key", "left_semi").unionByName(_counted(fresh.join(maybe, "line_key", "left_semi")))
+                  .groupBy("line_key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
+        (self.counts.join(maybe, "line_key", "left_anti").unionByName(merged)
+         .unionByName(_counted(fresh.join(maybe, "line_key", "left_anti"))).write.parquet(f"{made.path}/counts"))
         first_seen = fresh.select("line_key").distinct().join(
             self.counts.join(maybe, "line_key", "left_semi"), "line_key", "left_anti")
         self._write_filters(made, first_seen, CuckooFilter.add)
