@@ -1,14 +1,18 @@
 """Licences of the files of source trees.
 
-A file's own licence is the template that one of its lines (or, for a licence
-file, its whole text) comes closest to by the cosine of their TF-IDF vectors.
-A file without one inherits the licence of the nearest directory above it that
-holds a licence file.
+A file's own licence is the template that one of its passages comes closest to by the
+cosine of their TF-IDF vectors.  Passages are single lines, runs of short lines (notices
+are often wrapped) and, for a licence file, its whole text.  A file without a licence
+inherits that of the nearest directory above it that holds a licence file.
 
-Only lines that could reach the wanted cosine are scored: a line without any of a
+Relatives such as two versions of one licence differ in a word or two, which hardly
+moves the cosine.  Close templates are therefore compared by only the words that one of
+them has and the other lacks; a passage that leaves this open names no licence.
+
+Only passages that could reach the wanted cosine are scored: one without any of a
 template's heaviest words cannot, and those words are looked for in the whole text
-first.  Directories are joined once each, not once per file.  Everything is built
-from DataFrame functions.
+first, so long texts without them cost one search.  Directories are joined once each,
+not once per file.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -23,6 +27,25 @@ from reelhouse.llm.tables import written
 
 LEAST_COSINE = 0.6
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([.-].*)?$"
+WRAPPED_LINES = 5
+WRAPPED_WIDTH = 120
+# Cosines within this distance are close: the words that tell the templates apart decide.
+CLOSE = 0.2
+
+
+def gnu_notices(license: str, name: str, version: str) -> list[tuple[str, str]]:
+    """The short and the long notice of one version of a GNU licence.
+
+    The long one starts behind "This program is free software", as any licence may call its work a library.
+    """
+    return [(license, f"This work is licensed under the GNU {name}, version {version}"),
+            (license, f"You can redistribute it and/or modify it under the terms of the GNU {name} as published "
+                      f"by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+                      "later version")]
+
+
+BSD_CONDITIONS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                  "following conditions are met")
 # Public licence notices as they stand in file headers, and the first words of the licence texts.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -31,13 +54,26 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    *gnu_notices("GPL-2.0", "General Public License", "2"),
+    *gnu_notices("GPL-3.0", "General Public License", "3"),
+    *gnu_notices("LGPL-2.1", "Lesser General Public License", "2.1"),
+    *gnu_notices("LGPL-3.0", "Lesser General Public License", "3"),
+    *gnu_notices("AGPL-3.0", "Affero General Public License", "3"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
+    ("BSD-3-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
 
@@ -77,6 +113,34 @@ def needed_words(vectors: list[dict[str, float]], least: float) -> list[str]:
     return sorted(needed)
 
 
+def passages(pattern: str) -> Column:
+    """Each file's distinct passages that hold a match of ``pattern``: lines, runs of up to
+    WRAPPED_LINES lines of at most WRAPPED_WIDTH characters, and a licence file's whole text."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(
+        line.alias("text"), line.rlike(pattern).alias("hit"), (F.length(line) <= WRAPPED_WIDTH).alias("short")))
+
+    def runs(length: int) -> Column:
+        starts = F.when(F.size(lines) >= length, F.sequence(F.lit(1), F.size(lines) - length + 1)).otherwise(F.array().cast("array<int>"))
+        cut = F.transform(starts, lambda start: F.slice(lines, start, length))
+        held = F.filter(cut, lambda run: F.exists(run, lambda line: line.hit) & F.forall(run, lambda line: line.short))
+        return F.transform(held, lambda run: F.array_join(run.text, " "))
+
+    single = F.transform(F.filter(lines, lambda line: line.hit), lambda line: line.text)
+    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(single, whole, *[runs(length) for length in range(2, WRAPPED_LINES + 1)]))
+
+
+def clearest(candidates: Column, held: Column) -> Column:
+    """The candidates that no close one of another licence equals or beats, going by the words that tell the two apart."""
+    def agreement(one: Column, other: Column) -> Column:
+        """How many of the words that only ``one`` has are held, less those that are not."""
+        telling = F.array_except(one.words, other.words)
+        return 2 * F.size(F.array_intersect(telling, held)) - F.size(telling)
+
+    return F.filter(candidates, lambda one: F.forall(candidates, lambda other: (
+        (other.license == one.license) | (other.score < one.score - CLOSE) | (agreement(one, other) > agreement(other, one)))))
+
+
 def own_licenses(files: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
     """(path, license, score): the closest template of each file that has one, the first by name on a tie."""
     idf, vectors = template_vectors(files, templates)
@@ -85,25 +149,26 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]], least: floa
         [(word, idf[word], [(k, float(v[word])) for k, v in enumerate(vectors) if word in v]) for word in idf],
         "word string, idf double, templates array<struct<template: int, weight: double>>")
     norms = spark.createDataFrame(
-        [(k, name, math.sqrt(sum(w * w for w in v.values()))) for k, ((name, _), v) in enumerate(zip(templates, vectors))],
-        "template int, license string, norm double")
+        [(k, name, math.sqrt(sum(w * w for w in v.values())), sorted(v)) for k, ((name, _), v) in enumerate(zip(templates, vectors))],
+        "template int, license string, norm double, words array<string>")
     pattern = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(needed_words(vectors, least)) + r")(?![\p{L}\p{N}])"
-    lines = F.split("text", "\n")
-    units = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.concat(lines, F.array("text"))).otherwise(lines)
     counted = (files.where(F.col("path").isNotNull() & F.col("text").rlike(pattern))
-               .select("path", F.explode(F.array_distinct(F.filter(units, lambda line: line.rlike(pattern)))).alias("unit"))
+               .select("path", F.explode(passages(pattern)).alias("unit"))
                .select("path", F.xxhash64("unit").alias("unit"), F.explode(words(F.col("unit"))).alias("word"))
                .groupBy("path", "unit", "word").agg(F.count(F.lit(1)).alias("n")))
     # Words that no template has weigh as common ones, so a project's name in a notice costs little.
     weighed = counted.join(F.broadcast(weights), "word", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(1.0)))
-    lengths = weighed.groupBy("path", "unit").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    lengths = weighed.groupBy("path", "unit").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+                                                  F.collect_set(F.when(F.col("idf").isNotNull(), F.col("word"))).alias("held"))
     products = (weighed.select("path", "unit", "weight", F.explode("templates").alias("t"))
                 .groupBy("path", "unit", F.col("t.template").alias("template"))
                 .agg(F.sum(F.col("weight") * F.col("t.weight")).alias("product")))
     cosine = F.round(F.col("product") / (F.col("length") * F.col("norm")), 9)
-    return (products.join(lengths, ["path", "unit"]).join(F.broadcast(norms), "template").withColumn("score", cosine)
-            .where(F.col("score") >= least).groupBy("path")
-            .agg(F.min(F.struct((-F.col("score")).alias("distance"), "license")).alias("best"))
+    near = (products.join(lengths, ["path", "unit"]).join(F.broadcast(norms), "template").withColumn("score", cosine)
+            .where(F.col("score") >= least)
+            .groupBy("path", "unit").agg(F.collect_list(F.struct("score", "license", "words")).alias("candidates"), F.first("held").alias("held")))
+    return (near.select("path", F.explode(clearest(F.col("candidates"), F.col("held"))).alias("found"))
+            .groupBy("path").agg(F.min(F.struct((-F.col("found.score")).alias("distance"), "found.license")).alias("best"))
             .select("path", "best.license", (-F.col("best.distance")).alias("score")))
 
 
@@ -131,7 +196,9 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     ``basis`` is ``own`` for a licence found in the file, with its cosine in
     ``score``, ``inherited`` for one taken from ``from_dir``, and null for a file
     without licence.  Rows with a null path lie in no directory and get none; rows
-    that share a path get the best licence among them.  Further columns are ignored.
+    that share a path get the best licence among them.  Null and empty texts have no
+    licence of their own, texts of any length are read whole, and an empty table gives an
+    empty result.  Further columns are ignored, whatever their names.
     """
     own = written(own_licenses(files, templates, least), "licenses")
     return (files.select("path", directory(F.col("path")).alias("dir")).join(own, "path", "left").join(inherited(files, own), "dir", "left")

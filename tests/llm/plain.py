@@ -157,3 +157,20 @@ def clustered(vectors, clusters, rounds, seed=2):
             members[nearest(p)[1]].append(p)
         centroids = [[sum(x) // len(members[k]) for x in zip(*members[k])] if k in members else c for k, c in enumerate(centroids)]
     return {k: nearest(p)[::-1] for k, p in points.items()}, centroids
+
+
+def best_cosine(text, texts, templates):
+    """(licence, cosine) of the template closest to the text; words that no template has weigh 1."""
+    def cut(s):
+        return re.findall(r"[^\W_]+", s.lower())
+
+    known = {word for _, t in templates for word in cut(t)}
+
+    def vector(s):
+        return {word: n * (1 + math.log((1 + len(texts)) / (1 + sum(word in cut(t) for t in texts))) if word in known else 1.0)
+                for word, n in Counter(cut(s)).items()}
+
+    def cosine(a, b):
+        return sum(w * b.get(word, 0) for word, w in a.items()) / (math.hypot(*a.values()) * math.hypot(*b.values()))
+
+    return max(((name, cosine(vector(text), vector(t))) for name, t in templates), key=lambda found: found[1])
