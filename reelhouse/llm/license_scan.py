@@ -113,21 +113,27 @@ def needed_words(vectors: list[dict[str, float]], least: float) -> list[str]:
     return sorted(needed)
 
 
-def passages(pattern: str) -> Column:
-    """Each file's distinct passages that hold a match of ``pattern``: lines, runs of up to
+def passages(needed: Column) -> Column:
+    """Each file's distinct passages that hold one of the ``needed`` words: lines, runs of up to
     WRAPPED_LINES lines of at most WRAPPED_WIDTH characters, and a licence file's whole text."""
-    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(
-        line.alias("text"), line.rlike(pattern).alias("hit"), (F.length(line) <= WRAPPED_WIDTH).alias("short")))
+    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
 
-    def runs(length: int) -> Column:
-        starts = F.when(F.size(lines) >= length, F.sequence(F.lit(1), F.size(lines) - length + 1)).otherwise(F.array().cast("array<int>"))
-        cut = F.transform(starts, lambda start: F.slice(lines, start, length))
-        held = F.filter(cut, lambda run: F.exists(run, lambda line: line.hit) & F.forall(run, lambda line: line.short))
-        return F.transform(held, lambda run: F.array_join(run.text, " "))
+    def runs(lines: Column, hits: Column) -> Column:
+        """Runs that start at or before a hit and reach it, each hit with the lines around it."""
+        def around(at: Column) -> Column:
+            spans = [(before, length) for length in range(2, WRAPPED_LINES + 1) for before in range(length)]
+            cut = F.array(*[F.when((at - before >= 1) & (at - before + length - 1 <= F.size(lines)),
+                                   F.slice(lines, F.greatest(at - before, F.lit(1)), length)) for before, length in spans])
+            short = F.filter(cut, lambda run: F.forall(run, lambda line: F.length(line) <= WRAPPED_WIDTH))
+            return F.concat(F.array(F.element_at(lines, at)), F.transform(short, lambda run: F.array_join(run, " ")))
 
-    single = F.transform(F.filter(lines, lambda line: line.hit), lambda line: line.text)
-    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.concat(single, whole, *[runs(length) for length in range(2, WRAPPED_LINES + 1)]))
+        return F.flatten(F.transform(hits, around))
+
+    # Arrays of one element give lambdas the lines and hits as variables; as expressions they would be worked out for each run.
+    found = F.transform(F.array(F.split("text", "\n")), lambda lines: F.flatten(F.transform(
+        F.array(F.filter(F.sequence(F.lit(1), F.size(lines)), lambda at: F.arrays_overlap(words(F.element_at(lines, at)), needed))),
+        lambda hits: runs(lines, hits))))
+    return F.array_distinct(F.concat(F.flatten(found), whole))
 
 
 def clearest(candidates: Column, held: Column) -> Column:
@@ -151,9 +157,10 @@ def own_licenses(files: DataFrame, templates: list[tuple[str, str]], least: floa
     norms = spark.createDataFrame(
         [(k, name, math.sqrt(sum(w * w for w in v.values())), sorted(v)) for k, ((name, _), v) in enumerate(zip(templates, vectors))],
         "template int, license string, norm double, words array<string>")
-    pattern = r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(needed_words(vectors, least)) + r")(?![\p{L}\p{N}])"
-    counted = (files.where(F.col("path").isNotNull() & F.col("text").rlike(pattern))
-               .select("path", F.explode(passages(pattern)).alias("unit"))
+    # Looking words up in a set takes a tenth of the time of a pattern with all of them.
+    needed = F.array(*map(F.lit, needed_words(vectors, least)))
+    counted = (files.where(F.col("path").isNotNull() & F.arrays_overlap(words(F.col("text")), needed))
+               .select("path", F.explode(passages(needed)).alias("unit"))
                .select("path", F.xxhash64("unit").alias("unit"), F.explode(words(F.col("unit"))).alias("word"))
                .groupBy("path", "unit", "word").agg(F.count(F.lit(1)).alias("n")))
     # Words that no template has weigh as common ones, so a project's name in a notice costs little.
