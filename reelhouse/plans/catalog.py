@@ -525,6 +525,19 @@ def movie_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.movie_history(table(spark, folder, "fact_movie_daily"), table(spark, folder, "dim_movie"))
 
 
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return H.listing_changes(table(spark, folder, "discover_pages"))
+
+
+def audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return H.audit_snapshots(*[table(spark, folder, name) for name in ("fact_movie_daily", "movie_docs", "discover_pages")])
+
+
+def catalogue_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return R.catalogue_cube(_latest(spark, folder), *[table(spark, folder, name) for name in (
+        "bridge_movie_genre", "dim_genre", "bridge_movie_country", "dim_country")])
+
+
 def run_latency(spark: SparkSession, folder: str) -> DataFrame:
     return H.run_latency(table(spark, folder, "movie_docs"))
 

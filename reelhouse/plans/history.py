@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.normalize import project_movie
+from reelhouse.operators.merge import latest_per_key
+from reelhouse.operators.normalize import project_fact, project_movie
+from reelhouse.plans.jobs import ORDER_KEEP, batch_documents, checkpointed, publishable_runs
 from reelhouse.plans.reports import MEASURES, exact_mean, small_side
 from reelhouse.schemas import MOVIE_COLUMNS
+from reelhouse.sources.listing import distinct_ids_ordered
+
+# Daily runs have ids of the form yyyymmdd0000000.
+DAILY_RUN_STEP = 10_000_000
+AUDIT_TOLERANCE = "0.001"
 
 
 def daily_rows(fact: DataFrame) -> DataFrame:
@@ -119,3 +126,59 @@ def company_returns(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_movies"), F.count_if("known").alias("n_known"),
         *[F.coalesce(F.sum(F.when(F.col("known"), F.col(c))), F.lit(0)).alias(f"{c}_usd") for c in ("budget", "revenue")])
     return sums.withColumn("return_ratio", F.try_divide(F.col("revenue_usd").cast("double"), F.col("budget_usd").cast("double")))
+
+
+def listing_changes(pages: DataFrame) -> DataFrame:
+    """How each daily listing differs from the one before: per list and movie, its place in both and its movement.
+
+    Lists are numbered in order, so a movie's own series of places tells where it came
+    from and where it dropped out; lists are never joined with one another.
+    """
+    daily = pages.filter(F.col("run_id") % DAILY_RUN_STEP == 0)
+    places = checkpointed(distinct_ids_ordered(daily))
+    # One row per day of the calendar, whatever the length of the lists.
+    lists = checkpointed(daily.select("run_id", "snapshot_date").join(places.select("run_id").distinct(), "run_id", "left_semi")
+                         .groupBy("run_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+                         .withColumn("nr", F.row_number().over(Window.orderBy("run_id"))))
+    series = Window.partitionBy("movie_id").orderBy("nr")
+    followed = places.join(lists.select("run_id", "nr"), "run_id").select(
+        "movie_id", "nr", "ord", F.lag("nr").over(series).alias("before"), F.lag("ord").over(series).alias("ord_before"),
+        F.lead("nr").over(series).alias("after"))
+    stayed = F.col("before") == F.col("nr") - 1
+    movement = (F.when(F.col("before").isNull(), "new").when(~stayed, "back").when(F.col("ord") < F.col("ord_before"), "up")
+                .when(F.col("ord") > F.col("ord_before"), "down").otherwise("same"))
+    here = F.struct("nr", F.col("ord").alias("rank"), F.when(stayed, F.col("ord_before")).alias("previous_rank"), movement.alias("movement"))
+    gone = F.struct((F.col("nr") + 1).alias("nr"), F.lit(None).cast("int").alias("rank"), F.col("ord").alias("previous_rank"),
+                    F.lit("out").alias("movement"))
+    stays = F.coalesce(F.col("after") == F.col("nr") + 1, F.lit(False))
+    rows = followed.select("movie_id", F.explode(F.when(stays, F.array(here)).otherwise(F.array(here, gone))).alias("row"))
+    # Behind the last list there is none to be missing from, so the join drops those rows.
+    return rows.select("movie_id", "row.*").join(lists, "nr").select("run_id", "movie_id", "snapshot_date", "rank", "previous_rank", "movement")
+
+
+def audit_snapshots(fact: DataFrame, movie_docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored daily snapshots that disagree with the landed replies of the same day.
+
+    The landed side is what loading all publishable runs in start order writes.  Only
+    days on both sides count.  ``issue`` is ``not_stored``, ``not_landed`` or ``differs``;
+    gaps of at most AUDIT_TOLERANCE come from rounding and are none.
+    """
+    docs = checkpointed(batch_documents(movie_docs))
+    good = publishable_runs(docs, pages).filter("publishable")
+    written = project_fact(docs.join(good, "run_id", "left_semi"), ORDER_KEEP).filter("movie_id IS NOT NULL AND date_id IS NOT NULL")
+    landed = checkpointed(latest_per_key(written, ["date_id", "movie_id"], list(MEASURES)))
+    landed_days = landed.select("date_id").distinct()
+    stored = daily_rows(fact.join(landed_days, "date_id", "left_semi"))
+    stored_days = fact.filter("movie_id IS NOT NULL").select("date_id").distinct()
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("date_id", "movie_id", F.lit(True).alias(name), *[F.col(m).alias(f"{name}_{m}") for m in MEASURES])
+
+    both = side(stored, "stored").join(side(landed.join(stored_days, "date_id", "left_semi"), "landed"), ["date_id", "movie_id"], "full_outer")
+    differs = F.lit(False)
+    for m in MEASURES:
+        a, b = F.col(f"stored_{m}"), F.col(f"landed_{m}")
+        differs |= (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > F.lit(AUDIT_TOLERANCE).cast("decimal(4,3)"), F.lit(False))
+    issue = F.when(F.col("stored").isNull(), "not_stored").when(F.col("landed").isNull(), "not_landed").when(differs, "differs")
+    return both.withColumn("issue", issue).filter("issue IS NOT NULL").select(
+        "date_id", "movie_id", "issue", *[f"{name}_{m}" for m in MEASURES for name in ("stored", "landed")])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from reelhouse.functions.timestamps_sql import naive_timestamps
+from reelhouse.plans.jobs_sql import PUBLISHED_DOCS_CTE
 from reelhouse.sources.landed_sql import DECODED_DOCUMENTS_CTE, PROJECT_MOVIE_SQL
+from reelhouse.sources.listing_sql import DISTINCT_IDS_ORDERED_SQL
 
 _DAILY_CTE = """
 daily AS (
@@ -83,3 +85,37 @@ SELECT company_id, arg_max_null(name, struct_pack(t := fetched_at, f := fetch_id
        CAST(sum(revenue) FILTER (known) AS DOUBLE) / CAST(sum(budget) FILTER (known) AS DOUBLE) AS return_ratio
 FROM listed GROUP BY company_id
 """
+
+LISTING_CHANGES_SQL = f"""
+WITH places AS (SELECT * FROM ({DISTINCT_IDS_ORDERED_SQL}) WHERE run_id % 10000000 = 0),
+lists AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS before FROM (SELECT DISTINCT run_id FROM places)),
+pairs AS (
+  SELECT l.run_id, p.movie_id, p.ord AS rank, q.ord AS previous_rank
+  FROM lists l JOIN places p USING (run_id) LEFT JOIN places q ON q.run_id = l.before AND q.movie_id = p.movie_id
+  UNION ALL
+  SELECT l.run_id, q.movie_id, NULL, q.ord FROM lists l JOIN places q ON q.run_id = l.before
+  WHERE NOT EXISTS (SELECT 1 FROM places p WHERE p.run_id = l.run_id AND p.movie_id = q.movie_id))
+SELECT r.run_id, r.movie_id, (SELECT max(snapshot_date) FROM discover_pages d WHERE d.run_id = r.run_id) AS snapshot_date,
+       rank, previous_rank,
+       CASE WHEN rank IS NULL THEN 'out' WHEN f.first = r.run_id THEN 'new' WHEN previous_rank IS NULL THEN 'back'
+            WHEN rank < previous_rank THEN 'up' WHEN rank > previous_rank THEN 'down' ELSE 'same' END AS movement
+FROM pairs r JOIN (SELECT movie_id, min(run_id) AS first FROM places GROUP BY movie_id) f USING (movie_id)
+"""
+
+AUDIT_SNAPSHOTS_SQL = f"""
+WITH {PUBLISHED_DOCS_CTE},
+landed AS (
+  SELECT snapshot_date AS date_id, doc_id AS movie_id, popularity AS p, vote_average AS v, vote_count AS c FROM good_docs
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, doc_id ORDER BY started DESC, run_id DESC, fetched_at DESC, fetch_id DESC) = 1),
+stored AS (
+  SELECT date_id, movie_id, popularity AS p, vote_average AS v, vote_count AS c FROM fact_movie_daily
+  QUALIFY row_number() OVER (PARTITION BY movie_id, date_id ORDER BY inserted_at DESC NULLS LAST,
+          popularity DESC NULLS LAST, vote_average DESC NULLS LAST, vote_count DESC NULLS LAST) = 1)
+SELECT date_id, movie_id,
+       CASE WHEN s.movie_id IS NULL THEN 'not_stored' WHEN l.movie_id IS NULL THEN 'not_landed' ELSE 'differs' END AS issue,
+       s.p, l.p, s.v, l.v, s.c, l.c
+FROM stored s FULL JOIN landed l USING (date_id, movie_id)
+WHERE date_id IN (SELECT date_id FROM stored) AND date_id IN (SELECT date_id FROM landed)
+  AND (s.movie_id IS NULL OR l.movie_id IS NULL OR abs(s.p - l.p) > 0.001 OR abs(s.v - l.v) > 0.001 OR s.c <> l.c
+       OR (s.p IS NULL) <> (l.p IS NULL) OR (s.v IS NULL) <> (l.v IS NULL) OR (s.c IS NULL) <> (l.c IS NULL))
+"""

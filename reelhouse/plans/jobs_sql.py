@@ -86,7 +86,7 @@ FROM pub, summary
 """
 
 # Documents of the runs that publish, in start order.
-_PUBLISHED_DOCS_CTE = f"""
+PUBLISHED_DOCS_CTE = f"""
 {RUN_STATUS_CTE},
 run_start AS (SELECT run_id, min(run_started_at) AS started FROM movie_docs GROUP BY run_id),
 good_docs AS (
@@ -95,7 +95,7 @@ good_docs AS (
 """
 
 REPLAY_RUNS_SQL = f"""
-WITH {_PUBLISHED_DOCS_CTE},
+WITH {PUBLISHED_DOCS_CTE},
 written AS (
   SELECT snapshot_date AS date_id, doc_id AS movie_id,
          arg_max_null(struct_pack(p := popularity, v := vote_average, c := vote_count),
@@ -125,11 +125,11 @@ FROM (SELECT key, arg_max_null(first, struct_pack(s := started, r := run_id)) AS
 """
 
 BUILD_DIM_COMPANY_SQL = _DIM_FROM_HISTORY.format(
-    ctes=_PUBLISHED_DOCS_CTE, dim="company", key_expr="CAST(key AS BIGINT) AS company_id",
+    ctes=PUBLISHED_DOCS_CTE, dim="company", key_expr="CAST(key AS BIGINT) AS company_id",
     columns="last.n AS name, last.o AS origin_country")
 
 BUILD_DIM_LANGUAGE_SQL = _DIM_FROM_HISTORY.format(
-    ctes=_PUBLISHED_DOCS_CTE, dim="language", key_expr="key AS iso_639_1", columns="last.n AS name")
+    ctes=PUBLISHED_DOCS_CTE, dim="language", key_expr="key AS iso_639_1", columns="last.n AS name")
 
 STREAM_SNAPSHOT_LOAD_SQL = f"""
 WITH {DECODED_DOCUMENTS_CTE}

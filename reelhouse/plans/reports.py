@@ -253,3 +253,32 @@ def format_kpis(dim_movie: DataFrame, latest: DataFrame) -> DataFrame:
     k = kpis(dim_movie, latest)
     return k.select("movies", two_decimals("mean_rating").alias("rating"),
                     spaced_thousands("total_votes").alias("votes"))
+
+
+def catalogue_cube(latest: DataFrame, genre_links: DataFrame, dim_genre: DataFrame, country_links: DataFrame,
+                   dim_country: DataFrame) -> DataFrame:
+    """Size, popularity and rating of the catalogue per genre, continent and release decade, NULL standing for all.
+
+    Each movie is spread over its own combinations, so it counts once in each however
+    many of its countries lie on one continent; the sums then combine before the shuffle.
+    """
+    genres = (join_genre_bridge(latest, genre_links, dim_genre).groupBy("movie_id").agg(F.collect_set("genre_id").alias("genres")))
+    continents = (join_country_bridge(latest, country_links, dim_country).filter(known_continent())
+                  .groupBy("movie_id").agg(F.collect_set("continent").alias("continents")))
+
+    def with_all(values: str, kind: str) -> Column:
+        everything = F.array(F.lit(None).cast(kind))
+        return F.concat(everything, F.coalesce(values, F.array().cast(f"array<{kind}>")))
+
+    decade = (F.floor(F.year("release_date") / 10) * 10).cast("int")
+    decades = F.when(F.col("release_date").isNotNull(), F.array(F.lit(None).cast("int"), decade)).otherwise(F.array(F.lit(None).cast("int")))
+    cells = (latest.select("movie_id", decades.alias("decades"), *MEASURES).join(genres, "movie_id", "left").join(continents, "movie_id", "left")
+             .withColumn("genre_id", F.explode(with_all("genres", "bigint")))
+             .withColumn("continent", F.explode(with_all("continents", "string")))
+             .withColumn("decade", F.explode("decades"))
+             .groupBy("genre_id", "continent", "decade")
+             .agg(F.count(F.lit(1)).alias("n_movies"), exact_mean("popularity").alias("avg_popularity"),
+                  exact_mean("vote_average").alias("mean_rating"), F.sum("vote_count").cast("bigint").alias("total_votes")))
+    names = small_side(dim_genre.select("genre_id", F.col("name").alias("genre")))
+    return cells.join(names, "genre_id", "left").select(
+        "genre_id", "continent", "decade", "genre", "n_movies", "avg_popularity", "mean_rating", "total_votes")

@@ -167,3 +167,19 @@ FROM k
 HAS_DATA_SQL = "SELECT count(*) > 0 AS has_data FROM dim_movie"
 
 JOIN_LATEST_FACT_SQL = naive_timestamps(JOIN_LATEST_FACT_SQL, ['inserted_at'])
+
+# A movie stands once in each of its rows: its genres, continents and decade, each with NULL for all.
+CATALOGUE_CUBE_SQL = f"""
+WITH {MOVIE_LATEST_CTE},
+g AS (SELECT DISTINCT movie_id, genre_id FROM genre_rows UNION ALL SELECT movie_id, NULL FROM latest),
+c AS (SELECT DISTINCT movie_id, continent FROM country_rows WHERE continent <> '' UNION ALL SELECT movie_id, NULL FROM latest),
+d AS (SELECT movie_id, CAST(year(release_date) // 10 * 10 AS INTEGER) AS decade FROM latest WHERE release_date IS NOT NULL
+      UNION ALL SELECT movie_id, NULL FROM latest),
+cells AS (
+  SELECT g.genre_id, c.continent, d.decade, count(*) AS n_movies,
+         CAST(sum(popularity) AS DOUBLE) / nullif(count(popularity), 0) AS avg_popularity,
+         CAST(sum(vote_average) AS DOUBLE) / nullif(count(vote_average), 0) AS mean_rating, CAST(sum(vote_count) AS BIGINT) AS total_votes
+  FROM latest JOIN g USING (movie_id) JOIN c USING (movie_id) JOIN d USING (movie_id) GROUP BY ALL)
+SELECT x.genre_id, continent, decade, n.name AS genre, n_movies, avg_popularity, mean_rating, total_votes
+FROM cells x LEFT JOIN dim_genre n ON n.genre_id = x.genre_id
+"""

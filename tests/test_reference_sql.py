@@ -20,7 +20,7 @@ def _cases():
             yield const[:-4].lower(), getattr(mod, const)
 
 
-CASES = list(_cases())
+CASES = list(dict(_cases()).items())
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
