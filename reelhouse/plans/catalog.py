@@ -30,6 +30,7 @@ from reelhouse.plans import totals
 from reelhouse.plans import warehouse as W
 from reelhouse.sources import landed as L
 from reelhouse.sources import listing as P
+from reelhouse.sources import profile
 from reelhouse.sources.lookup import read_lookup_table
 from reelhouse.session import checkpoint_root, scratch_path
 from reelhouse.streaming import snapshots as S
@@ -525,6 +526,10 @@ def movie_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.movie_history(table(spark, folder, "fact_movie_daily"), table(spark, folder, "dim_movie"))
 
 
+def profile_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.profile_documents(table(spark, folder, "movie_docs"))
+
+
 def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
     return H.listing_changes(table(spark, folder, "discover_pages"))
 
