@@ -23,6 +23,7 @@ from reelhouse.operators import merge as M
 from reelhouse.operators import normalize as N
 from reelhouse.operators import quality as Q
 from reelhouse.operators.repair import repair_tables
+from reelhouse.plans import forecast
 from reelhouse.plans import history as H
 from reelhouse.plans import jobs as J
 from reelhouse.plans import reports as R
@@ -538,6 +539,10 @@ def audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return H.audit_snapshots(*[table(spark, folder, name) for name in ("fact_movie_daily", "movie_docs", "discover_pages")])
 
 
+def forecast_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_popularity(table(spark, folder, "fact_movie_daily"), table(spark, folder, "dim_movie"))
+
+
 def catalogue_cube(spark: SparkSession, folder: str) -> DataFrame:
     return R.catalogue_cube(_latest(spark, folder), *[table(spark, folder, name) for name in (
         "bridge_movie_genre", "dim_genre", "bridge_movie_country", "dim_country")])
