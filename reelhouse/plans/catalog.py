@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of landed inputs and a stored warehouse snapshot.
 
-Each function takes a session and the folder that holds the tables (one
-Parquet file per table: ``movie_docs``, ``discover_pages``,
+Each function takes a session and the folder that holds the tables (for each a
+Parquet file or a folder of them: ``movie_docs``, ``discover_pages``,
 ``continent_lookup`` and the six stored warehouse tables) and returns a
 DataFrame.  Parameters that a caller would normally pass (which run, which
 continent, which calendar anchor) default to values derived from the data:
@@ -675,6 +675,14 @@ def compact_warehouse(spark: SparkSession, folder: str, loads: int = 5) -> DataF
 
 # -- streaming -----------------------------------------------------------------------
 
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """The folder that a stream watches for a table, and the pattern of its file names.
+
+    A table is stored as one file or as a folder of files with any names."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return (path, "*") if W.is_folder(spark, path) else (folder, f"{name}.parquet")
+
+
 def stream_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     return S.stream_snapshot_load(spark, folder, "movie_docs.parquet")
@@ -687,7 +695,7 @@ def stream_movie_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_discovered_ids(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
-    return S.stream_discovered_ids(spark, folder, "discover_pages.parquet")
+    return S.stream_discovered_ids(spark, *table_files(spark, folder, "discover_pages"))
 
 
 def publish_batch(spark: SparkSession, folder: str, run_id: int | None = None, run_time=None) -> DataFrame:

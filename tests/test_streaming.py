@@ -7,6 +7,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from reelhouse.plans import catalog
 from reelhouse.schemas import DIM_MOVIE, FACT_MOVIE_DAILY
 from reelhouse.session import scratch_path
 from reelhouse.streaming import snapshots as S
@@ -14,6 +15,8 @@ from reelhouse.streaming import snapshots as S
 DOC_COLUMNS = ("fetch_id bigint, run_id bigint, run_kind string, run_started_at timestamp, snapshot_date date, "
                "requested_id bigint, attempt int, fetched_at timestamp, landed_at timestamp, http_status int, "
                "error string, body string")
+PAGE_COLUMNS = ("page_fetch_id bigint, run_id bigint, snapshot_date date, page int, attempt int, fetched_at timestamp, "
+                "http_status int, total_pages int, results array<struct<id:bigint,title:string,popularity:double,adult:boolean>>")
 D1, D2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
 
 
@@ -23,10 +26,10 @@ def _doc(fetch_id, day, movie, minute, popularity, status=200):
     return (fetch_id, 1, "daily", at, day, movie, 1, at, at, status, None, body if status == 200 else None)
 
 
-def _land_files(spark, batches, schema):
+def _land_files(spark, batches, schema, table=""):
     folder = scratch_path(spark, "stream-input")
     for rows in batches:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}")
     return folder
 
 
@@ -62,14 +65,20 @@ def test_latest_stream_ignores_backfilled_older_days(spark):
 
 
 def test_discovered_ids_stream_keeps_first_place_and_page_count(spark):
-    item = "struct<id:bigint,title:string,popularity:double,adult:boolean>"
-    schema = (f"page_fetch_id bigint, run_id bigint, snapshot_date date, page int, attempt int, "
-              f"fetched_at timestamp, http_status int, total_pages int, results array<{item}>")
     at = dt.datetime(2024, 3, 1, 3)
     p2 = [(2, 1, D1, 2, 1, at, 200, 2, [(5, "e", 1.0, False), (6, "f", 1.0, False)])]
     p1 = [(1, 1, D1, 1, 1, at, 200, 2, [(6, "f", 1.0, False), (None, "x", 1.0, False), (7, "g", 1.0, False)]),
           (3, 1, D1, 1, 2, at, 503, 2, None)]
-    folder = _land_files(spark, [p2, p1], schema)
+    folder = _land_files(spark, [p2, p1], PAGE_COLUMNS)
     rows = {r.movie_id: (r.first_page, r.first_pos, r.pages)
             for r in S.stream_discovered_ids(spark, folder, "*.parquet").collect()}
     assert rows == {5: (2, 0, 1), 6: (1, 0, 2), 7: (1, 2, 1)}
+
+
+def test_discovered_ids_from_a_table_of_several_files(spark):
+    at = dt.datetime(2024, 3, 1, 3)
+    files = [[(1, 1, D1, 1, 1, at, 200, 2, [(5, "e", 1.0, False)])],
+             [(2, 1, D1, 2, 1, at, 200, 2, [(6, "f", 1.0, False), (5, "e", 1.0, False)])]]
+    folder = _land_files(spark, files, PAGE_COLUMNS, "discover_pages.parquet")
+    rows = catalog.stream_discovered_ids(spark, folder).collect()
+    assert sorted(map(tuple, rows)) == [(1, 5, 1, 0, 2), (1, 6, 2, 0, 1)]
