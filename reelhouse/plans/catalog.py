@@ -690,7 +690,8 @@ def stream_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_movie_latest(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
-    return S.stream_movie_latest(spark, folder, table(spark, folder, "dim_movie"), "fact_movie_daily.parquet")
+    watched, pattern = table_files(spark, folder, "fact_movie_daily")
+    return S.stream_movie_latest(spark, watched, table(spark, folder, "dim_movie"), pattern)
 
 
 def stream_discovered_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,3 +82,13 @@ def test_discovered_ids_from_a_table_of_several_files(spark):
     folder = _land_files(spark, files, PAGE_COLUMNS, "discover_pages.parquet")
     rows = catalog.stream_discovered_ids(spark, folder).collect()
     assert sorted(map(tuple, rows)) == [(1, 5, 1, 0, 2), (1, 6, 2, 0, 1)]
+
+
+def test_latest_from_a_table_of_several_files(spark):
+    ts = dt.datetime(2024, 3, 3)
+    files = [[(D2, 1, Decimal(3), Decimal(7), 30, ts)], [(D1, 1, Decimal(1), Decimal(5), 10, ts), (D1, 2, Decimal(4), Decimal(6), 40, ts)]]
+    folder = _land_files(spark, files, FACT_MOVIE_DAILY.schema, "fact_movie_daily.parquet")
+    movies = [(i, f"M{i}", None, None, None, None, None, 0, 0, False, None, None, ts, ts) for i in (1, 2)]
+    spark.createDataFrame(movies, DIM_MOVIE.schema).write.parquet(f"{folder}/dim_movie.parquet")
+    rows = catalog.stream_movie_latest(spark, folder).collect()
+    assert {(r.movie_id, r.snapshot_date, r.vote_count) for r in rows} == {(1, D2, 30), (2, D1, 40)}
