@@ -685,7 +685,7 @@ def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
 
 def stream_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
-    return S.stream_snapshot_load(spark, folder, "movie_docs.parquet")
+    return S.stream_snapshot_load(spark, *table_files(spark, folder, "movie_docs"))
 
 
 def stream_movie_latest(spark: SparkSession, folder: str) -> DataFrame:

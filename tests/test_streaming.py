@@ -92,3 +92,9 @@ def test_latest_from_a_table_of_several_files(spark):
     spark.createDataFrame(movies, DIM_MOVIE.schema).write.parquet(f"{folder}/dim_movie.parquet")
     rows = catalog.stream_movie_latest(spark, folder).collect()
     assert {(r.movie_id, r.snapshot_date, r.vote_count) for r in rows} == {(1, D2, 30), (2, D1, 40)}
+
+
+def test_snapshots_from_a_table_of_several_files(spark):
+    files = [[_doc(1, D1, 7, 10, 1.0)], [_doc(2, D1, 7, 30, 2.0), _doc(3, D2, 8, 10, 3.0)]]
+    rows = catalog.stream_snapshot_load(spark, _land_files(spark, files, DOC_COLUMNS, "movie_docs.parquet")).collect()
+    assert {(r.date_id, r.movie_id, r.popularity) for r in rows} == {(D1, 7, Decimal(2)), (D2, 8, Decimal(3))}
