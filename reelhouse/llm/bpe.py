@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-A text is cut at white space, and each distinct piece of a partition is encoded
-once.  The words of all new pieces are merged together: an index maps every pair of
+Texts are cut at white space in groups of a few megabytes, and each distinct piece of
+a group is encoded once.  Its new words are merged together: an index maps every pair of
 adjoining symbols to all its positions in them.  Ranks that have positions are
 applied in rising order, each at all its positions at once, and only the entries of
 the symbols next to a merge are added.  A very long word takes no longer than many
@@ -21,20 +21,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm.texts import text_bytes
-
 VOCABULARY = "word_bpe_49k.json"
-# Encoded pieces that a task remembers; with more, it starts afresh.
+# Merged words that a task remembers; with more, it starts afresh.
 REMEMBERED = 200_000
-# Texts whose new pieces are merged together.
-TOGETHER = 500
+# Bytes of text whose new words are merged together.
+TOGETHER = 2_500_000
 # For printable Latin letters, digits and signs these normalisers do no more than lower-case.
 LATIN = "\u0250"  # the first character beyond
+# Stands between the tokens of two pieces: no id, as those end in a zero byte.
+PIECE_END = b"\xff" * 4
 LOWERING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
@@ -53,7 +54,7 @@ class Encoder:
         self.latin_words = None
         if (described["normalizer"] or {}).get("normalizers") == LOWERING:
             split = described["pre_tokenizer"]["pretokenizers"][0]
-            self.latin_words = regex.compile(split["pattern"]["Regex"])
+            self.latin_words = regex.compile(f"{split['pattern']['Regex']}| ")
             self.letters = {code: self.splitter.pre_tokenize_str(chr(code))[0][0] for code in range(161, ord(LATIN))}
         self.added = {token["content"]: np.int32(token["id"]).tobytes() for token in described["added_tokens"]}
         longest_first = sorted(map(regex.escape, self.added), key=len, reverse=True)
@@ -71,14 +72,10 @@ class Encoder:
         keys = self.merges[:, 0] * (self.gap + 1) + self.merges[:, 1]
         self.ranks = np.argsort(keys)
         self.keys = keys[self.ranks]
-        self.known: dict[bytes, bytes] = {}
-
-    def words(self, piece: bytes) -> list[str | bytes]:
-        """The piece's words in the vocabulary's alphabet, and added tokens as their ids."""
-        text = piece.decode()
-        if self.latin_words and text.isprintable() and not self.added_pattern.search(text) and max(lower := text.lower()) < LATIN:
-            words = self.latin_words.findall(lower)
-            return words if text.isascii() else [word.translate(self.letters) for word in words]
+        self.known: dict[str, bytes] = {}
+
+    def words(self, text: str) -> list[str | bytes]:
+        """The text's words in the vocabulary's alphabet, and added tokens as their ids."""
         found: list[str | bytes] = []
         for part in self.added_pattern.split(text):
             if part in self.added:
@@ -123,7 +120,8 @@ class Encoder:
         while active:
             rank = heapq.heappop(active)
             left, right, made = self.merges[rank].tolist()
-            at = np.unique(np.concatenate(places.pop(rank)))
+            at = np.sort(np.concatenate(places.pop(rank)))
+            at = at[np.append(True, at[1:] != at[:-1])]
             at = at[(symbols[at] == left) & (symbols[after[at]] == right)]  # earlier merges took the others
             if left == right and len(at) > 1:  # of a run of equal symbols, every second one begins a pair
                 run = np.append(True, at[1:] != after[at[:-1]])
@@ -138,16 +136,43 @@ class Encoder:
         cuts = [0, *(4 * np.cumsum(symbols != self.gap)[ends - 1]).tolist()]
         return {word: tokens[begin:end] for word, begin, end in zip(words, cuts, cuts[1:])}
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The token ids of each text."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The token ids of each piece, which has no white space in it."""
+        joined = " ".join(pieces)
+        lowered, others = joined.lower().split(" "), {}
+        has_added = self.added_pattern.search(joined)
+        for at, (piece, lower) in enumerate(zip(pieces, lowered)):
+            latin = self.latin_words and piece.isprintable() and (lower.isascii() or max(lower) < LATIN)
+            if not latin or (has_added and self.added_pattern.search(piece)):
+                others[at], lowered[at] = self.words(piece), ""
+        words = (self.latin_words or regex.compile(" ")).findall(" ".join(lowered))
+        written = {word: word if word.isascii() else word.translate(self.letters) for word in set(words) - {" "}}
+        needed = {*written.values(), *(word for found in others.values() for word in found if isinstance(word, str))}
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        pieces = [text.split() for text in texts]
-        cut = {piece: self.words(piece) for piece in set().union(*pieces) - self.known.keys()}
-        merged = self.merge({word for words in cut.values() for word in words if isinstance(word, str)})
-        for piece, words in cut.items():
-            self.known[piece] = b"".join([word if isinstance(word, bytes) else merged[word] for word in words])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), np.int32) for text in pieces]
+        self.known |= self.merge(needed - self.known.keys())
+        ids = {word: self.known[form] for word, form in written.items()} | {" ": PIECE_END}
+        tokens = b"".join(map(ids.__getitem__, words)).split(PIECE_END)[:len(pieces)]
+        for at, found in others.items():
+            tokens[at] = b"".join([word if isinstance(word, bytes) else self.known[word] for word in found])
+        return tokens
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text, with each distinct piece encoded once."""
+        pieces = pc.ascii_split_whitespace(texts)
+        distinct = pieces.flatten().dictionary_encode()
+        tokens = self.encode_pieces(distinct.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, tokens)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(tokens), np.int32)))
+        placed = lists.take(distinct.indices)
+        return pa.ListArray.from_arrays(placed.offsets.take(pieces.offsets), placed.values)
+
+
+def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Begin and end of each run of texts that are encoded together."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // TOGETHER)) + 1).tolist(), len(texts)]
+    return ((begin, end) for begin, end in zip(cuts, cuts[1:]) if begin < end)
 
 
 def read_vocabulary(folder: str | None, vocabulary: str) -> str:
@@ -168,11 +193,10 @@ def encode(docs: DataFrame, folder: str | None = None, vocabulary: str = VOCABUL
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(content.value)
-        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
-            tokens = encoder.encode([text or b"" for text in text_bytes(batch.column(1))])
-            ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *tokens])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "tokens"])
+        for batch in batches:
+            for begin, end in groups(batch.column(1)):
+                tokens = encoder.encode(pc.fill_null(batch.column(1).slice(begin, end - begin), ""))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), tokens], ["doc_id", "tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {id_type}, tokens array<int>")

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -100,3 +101,17 @@ def test_tokens_equal_the_librarys(docs):
 def test_decoding_odd_tokens(spark):
     rows = spark.createDataFrame([(1, None), (2, []), (3, [49407, 10**9, -1, 49407])], "doc_id int, tokens array<int>")
     assert [r.decoded for r in bpe.decode(rows).orderBy("doc_id").collect()] == ["", "", "<|endoftext|> <|endoftext|>"]
+
+
+def test_a_word_is_merged_once_whatever_stands_around_it(monkeypatch):
+    encoder, merged = bpe.Encoder(bpe.read_vocabulary(None, bpe.VOCABULARY)), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda words: merged.extend(words) or merge(words))
+    first, second = (encoder.encode(pa.array([text])).to_pylist()[0] for text in ("tree, (Tree)", "tree! \xe9tude tree"))
+    assert merged.count("tree") == 1 and first[0] == first[3] == second[0] == second[-1]
+
+
+def test_texts_are_grouped_by_size(monkeypatch):
+    monkeypatch.setattr(bpe, "TOGETHER", 10)
+    assert list(bpe.groups(pa.array(["", "a" * 9, "b" * 30, None, "c"]))) == [(0, 2), (2, 4), (4, 5)]
+    assert list(bpe.groups(pa.array([], pa.string()))) == []
