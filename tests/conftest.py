@@ -36,6 +36,11 @@ def spark():
     yield s
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")

@@ -5,7 +5,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from conftest import data_root
 from pyspark.sql import functions as F
 
 from reelhouse.plans import catalog
@@ -17,8 +16,8 @@ FACT = "movie_id long, date_id date, popularity decimal(20,6), vote_average deci
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("weeks_back", [1, 3, 6])
-def test_beats_the_last_known_value(spark, scale, weeks_back):
-    folder = os.path.join(data_root(), scale)
+def test_beats_the_last_known_value(spark, data_dir, scale, weeks_back):
+    folder = os.path.join(data_dir, scale)
     fact, movies = catalog.table(spark, folder, "fact_movie_daily"), catalog.table(spark, folder, "dim_movie")
     day = fact.agg(F.max("date_id")).first()[0] - dt.timedelta(weeks=weeks_back)
     stored = daily_rows(fact).filter("popularity > 0").select("movie_id", "date_id", F.col("popularity").cast("double").alias("stored"))
