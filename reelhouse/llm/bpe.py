@@ -19,7 +19,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -30,7 +29,7 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 # Merged words that a task remembers; with more, it starts afresh.
 REMEMBERED = 200_000
-# Bytes of text whose new words are merged together.
+# Bytes of text, or of token ids, that are handled together.
 TOGETHER = 2_500_000
 # For printable Latin letters, digits and signs these normalisers do no more than lower-case.
 LATIN = "\u0250"  # the first character beyond
@@ -49,7 +48,8 @@ class Encoder:
             raise ValueError("only plain BPE vocabularies without an unknown token are supported")
         if any(token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"] for token in described["added_tokens"]):
             raise ValueError("added tokens must match as they are written")
-        rules = Tokenizer.from_str(content)
+        # Only the rules: the library's own copy of the vocabulary would take memory in each task.
+        rules = Tokenizer.from_str(json.dumps(described | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
         self.latin_words = None
         if (described["normalizer"] or {}).get("normalizers") == LOWERING:
@@ -168,10 +168,11 @@ class Encoder:
         return pa.ListArray.from_arrays(placed.offsets.take(pieces.offsets), placed.values)
 
 
-def groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Begin and end of each run of texts that are encoded together."""
-    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(sizes // TOGETHER)) + 1).tolist(), len(texts)]
+def groups(rows: pa.Array) -> Iterator[tuple[int, int]]:
+    """Begin and end of each run of texts, or of lists of token ids, that are handled together."""
+    lengths = pc.multiply(pc.list_value_length(rows), 4) if pa.types.is_list(rows.type) else pc.binary_length(rows)
+    sizes = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // TOGETHER)) + 1).tolist(), len(rows)]
     return ((begin, end) for begin, end in zip(cuts, cuts[1:]) if begin < end)
 
 
@@ -202,6 +203,23 @@ def encode(docs: DataFrame, folder: str | None = None, vocabulary: str = VOCABUL
     return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {id_type}, tokens array<int>")
 
 
+def read_back(tokens: pa.ListArray, forms: pa.Array) -> pa.Array:
+    """The forms of each list's ids, joined by single spaces; ids without a form are left out."""
+    ids = tokens.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(forms)))
+    found = forms.take(pc.if_else(known, ids, None))
+    ends = np.cumsum([0, *pc.list_value_length(tokens).fill_null(0).to_numpy()])
+    before = np.append(0, np.cumsum(found.is_valid().to_numpy(zero_copy_only=False)))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(before[ends], pa.int32()), found.drop_null()), " ")
+
+
+def read_in_groups(batches: Iterable[pa.Array], forms: pa.Array) -> Iterator[pa.Array]:
+    """The texts of all lists of ids, a few megabytes at a time however large the batches are."""
+    for tokens in batches:
+        for begin, end in groups(tokens):
+            yield read_back(tokens.slice(begin, end - begin), forms)
+
+
 def decode(encoded: DataFrame, folder: str | None = None, vocabulary: str = VOCABULARY) -> DataFrame:
     """Adds ``decoded``: the tokens' written forms, added tokens among them, joined by single spaces.
 
@@ -212,16 +230,10 @@ def decode(encoded: DataFrame, folder: str | None = None, vocabulary: str = VOCA
     if described["decoder"]:
         raise ValueError("this vocabulary has a decoder of its own, which is not supported")
     named = {i: form for form, i in described["model"]["vocab"].items()} | {token["id"]: token["content"] for token in described["added_tokens"]}
-    sent = encoded.sparkSession.sparkContext.broadcast([named.get(i) for i in range(max(named) + 1)])
-
-    @F.pandas_udf("string")
-    def read(tokens: pd.Series) -> pd.Series:
-        forms = np.array([*sent.value, None], object)
-
-        def text(ids: np.ndarray | None) -> str:
-            found = forms[np.where((ids >= 0) & (ids < len(forms)), ids, -1)] if ids is not None else []
-            return " ".join(filter(None, found))
+    sent = encoded.sparkSession.sparkContext.broadcast([named.get(i) or None for i in range(max(named) + 1)])
 
-        return tokens.map(text)
+    @F.arrow_udf("string")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return read_in_groups(batches, pa.array(sent.value, pa.string()))
 
     return encoded.withColumn("decoded", read("tokens"))

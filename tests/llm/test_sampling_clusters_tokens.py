@@ -115,3 +115,10 @@ def test_texts_are_grouped_by_size(monkeypatch):
     monkeypatch.setattr(bpe, "TOGETHER", 10)
     assert list(bpe.groups(pa.array(["", "a" * 9, "b" * 30, None, "c"]))) == [(0, 2), (2, 4), (4, 5)]
     assert list(bpe.groups(pa.array([], pa.string()))) == []
+
+
+def test_a_large_batch_is_read_back_in_parts(monkeypatch):
+    monkeypatch.setattr(bpe, "TOGETHER", 10)
+    tokens = pa.array([[0], [1, 0], [1, 1, 1, 9], None, [], [2, -1, 0]], pa.list_(pa.int32()))
+    parts = [part.to_pylist() for part in bpe.read_in_groups([tokens, tokens.slice(5)], pa.array(["a", "b", None]))]
+    assert parts == [["a"], ["b a"], ["b b b", "", ""], ["a"], ["a"]]
